@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,24 @@ BAR_COLUMNS = schemas.HISTORICAL_DATA.fieldNames()
 FACT_COLUMNS = schemas.FACT_STOCKS.fieldNames()
 
 
-def stg_historical(historical: DataFrame) -> DataFrame:
-    """Every historical bar with ``stock_id = md5(symbol-date)``; nothing is dropped."""
-    return historical.select(surrogate_key("symbol", "date").alias("stock_id"), *BAR_COLUMNS)
+def stg_historical(historical: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every historical bar with ``stock_id = md5(symbol-date)``; nothing is dropped.
+
+    ``keep`` names extra leading columns to carry through (such as a load date).
+    """
+    return historical.select(*keep, surrogate_key("symbol", "date").alias("stock_id"), *BAR_COLUMNS)
 
 
-def stg_daily(daily: DataFrame) -> DataFrame:
+def stg_daily(daily: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Daily-feed bars in the historical shape: ``swap`` is published as ``vwap``."""
     cols = [F.col("swap").alias("vwap") if c == "vwap" else F.col(c) for c in BAR_COLUMNS]
-    return daily.select(surrogate_key("symbol", "date").alias("stock_id"), *cols)
+    return daily.select(*keep, surrogate_key("symbol", "date").alias("stock_id"), *cols)
 
 
-def quotes_to_daily_bars(quotes: DataFrame) -> DataFrame:
+def quotes_to_daily_bars(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Reshape quote rows into the daily bar shape; fields a quote does not carry are NULL."""
     return quotes.select(
+        *keep,
         F.col("symbol"),
         F.col("timestamp").alias("date"),
         F.col("open"),

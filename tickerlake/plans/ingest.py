@@ -33,6 +33,12 @@ class FeedRun:
     rows: DataFrame
     verdicts: DataFrame
     failures: DataFrame
+    decoded: DataFrame
+
+    def rows_with(self, *envelope: str) -> DataFrame:
+        """The loaded rows with envelope columns (such as ``load_date``) carried along."""
+        out_schema = schemas.TABLES[landed_src.FEED_TABLES[self.feed]]
+        return landed_src.loaded_rows(self.decoded, self.verdicts, out_schema, keep=envelope)
 
 
 def stage_decoded(spark: SparkSession, feed: str, landed: DataFrame, work_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def run_feed(spark: SparkSession, feed: str, landed: DataFrame, work_dir: str) -
     """Decode and judge one feed's landed responses (nothing is appended yet)."""
     staged = stage_decoded(spark, feed, landed, work_dir)
     result = landed_src.result_from_decoded(feed, staged)
-    return FeedRun(feed, result.rows, result.verdicts, result.failures)
+    return FeedRun(feed, result.rows, result.verdicts, result.failures, staged)
 
 
 def append_feed(run: FeedRun, warehouse: str) -> None:

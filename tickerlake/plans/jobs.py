@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.ratings import register_rating_functions
-from tickerlake.operators import staging
+from tickerlake.operators import asof, company, dedup, graph, indicators, news, quality, sentiment_model, sketches, staging
+from tickerlake.operators import bars as bars_op
+from tickerlake.operators import timeseries as ts
 from tickerlake.plans import dims, fact, ingest
 from tickerlake.session import run_dir
 from tickerlake.sources import tables
@@ -184,3 +186,198 @@ def history_in_date_range(spark: SparkSession, root: str, date_from: dt.date = H
                           date_to: dt.date = HISTORY_DATE_TO) -> DataFrame:
     """Historical bars dated within ``[date_from, date_to]``; the filter reaches the Parquet scan."""
     return _t(spark, root, "historical_data").where(F.col("date").between(F.lit(date_from), F.lit(date_to)))
+
+
+# --- price analytics over the published fact table ----------------------------------------
+
+def _bars(spark: SparkSession, root: str) -> DataFrame:
+    return bars_op.daily_bars(_t(spark, root, "fact_stocks_prior"))
+
+
+def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    return ts.daily_returns(_bars(spark, root))
+
+
+def moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    return ts.moving_averages(_bars(spark, root))
+
+
+def ema_close_20(spark: SparkSession, root: str) -> DataFrame:
+    return ts.ema_close(_bars(spark, root), 20)
+
+
+def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
+    return ts.rolling_volatility(ts.daily_returns(_bars(spark, root)), 20)
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    return ts.max_drawdown(_bars(spark, root))
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    return ts.weekly_bars(_bars(spark, root))
+
+
+def top_movers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ts.top_movers(_bars(spark, root), 10)
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    returns = ts.daily_returns(_bars(spark, root))
+    return sketches.approx_quantiles(returns, ["symbol"], "ret", [0.05, 0.5, 0.95], ["q05", "q50", "q95"])
+
+
+# The watchlist whose members are correlated pairwise.
+CORE_LIST = "core"
+
+
+def return_correlation_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of daily returns for each pair of core-watchlist symbols."""
+    returns = ts.daily_returns(_bars(spark, root))
+    core = (_t(spark, root, "watchlist").where(F.col("list_name") == CORE_LIST)
+            .select("symbol").where(F.col("symbol").isNotNull()).distinct())
+    # The pair list is the only thing gathered to the driver: one name per core symbol with returns.
+    members = [r.symbol for r in core.join(returns.select("symbol").distinct(), "symbol", "left_semi").collect()]
+    return ts.pairwise_return_correlation(returns, members, min_days=20)
+
+
+def fact_with_company_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar with the latest company snapshot dated on or before it."""
+    bars = _bars(spark, root).select("symbol", "date", "close")
+    snaps = staging.stg_company(_t(spark, root, "company_info_data")).where(F.col("date").isNotNull())
+    snaps = snaps.select("symbol", "date", "company_id", "name", "sector", "industry", "marketcapitalization")
+    return asof.asof_join(bars, snaps, "symbol", "date", "date",
+                          ["company_id", "name", "sector", "industry", "marketcapitalization"], "snapshot_date"
+                          ).select("symbol", "date", "close", "snapshot_date", "company_id", "name", "sector",
+                                   "industry", "marketcapitalization")
+
+
+def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weighted mean return per sector and day, each symbol in its sector as of that day."""
+    returns = ts.daily_returns(_bars(spark, root)).where(F.col("ret").isNotNull())
+    sectors = fact_with_company_asof(spark, root).select("symbol", "date", "sector")
+    return (returns.join(sectors, ["symbol", "date"]).where(F.col("sector").isNotNull())
+            .groupBy("sector", "date").agg(F.count(F.lit(1)).alias("symbols"), F.avg("ret").alias("avg_return")))
+
+
+def quote_indicator_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each quote's 50-day average and year high beside the values recomputed from history bars."""
+    hist = _t(spark, root, "historical_data").where(F.col("date").isNotNull())
+    hbars = dedup.greatest_row(hist, ["symbol", "date"], first=["volume", "close"])
+    return indicators.quote_indicator_check(_t(spark, root, "daily_quotes"), hbars)
+
+
+# --- company analytics -----------------------------------------------------------------------
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stg_company(_t(spark, root, "company_info_data"))
+
+
+def latest_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    return company.latest_profile(_snapshots(spark, root))
+
+
+def market_cap_rank_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return company.market_cap_rank(company.latest_profile(_snapshots(spark, root)), 10)
+
+
+def analyst_consensus_changes(spark: SparkSession, root: str) -> DataFrame:
+    return company.consensus_changes(_snapshots(spark, root))
+
+
+def company_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return company.snapshot_versions(_snapshots(spark, root))
+
+
+# --- news analytics --------------------------------------------------------------------------
+
+def _articles(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stg_news(_t(spark, root, "news_data"))
+
+
+def news_source_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return news.source_monthly(_articles(spark, root))
+
+
+def sentiment_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return news.sentiment_daily_counts(_articles(spark, root))
+
+
+def news_with_last_close(spark: SparkSession, root: str) -> DataFrame:
+    return news.with_last_close(_articles(spark, root), _bars(spark, root))
+
+
+def sentiment_next_day_return(spark: SparkSession, root: str) -> DataFrame:
+    return news.next_bar_return_by_label(_articles(spark, root), _bars(spark, root))
+
+
+def news_multi_symbol_urls(spark: SparkSession, root: str) -> DataFrame:
+    return news.multi_symbol_urls(_t(spark, root, "news_data"))
+
+
+def approx_distinct_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
+    df = _t(spark, root, "news_data").where(F.col("time_published").isNotNull())
+    return sketches.approx_distinct(df, ["time_published"], "symbol", "symbols_est")
+
+
+def approx_distinct_articles_per_source(spark: SparkSession, root: str) -> DataFrame:
+    df = _t(spark, root, "news_data").where(F.col("source").isNotNull())
+    return sketches.approx_distinct(df, ["source"], "url", "urls_est")
+
+
+def approx_heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitters(_t(spark, root, "news_data"), "symbol", 0.01)
+
+
+def news_co_mention_components(spark: SparkSession, root: str) -> DataFrame:
+    rows = _t(spark, root, "news_data")
+    nodes = rows.where(F.col("symbol").isNotNull()).select(F.col("symbol").alias("node")).distinct()
+    return graph.components(nodes, graph.co_mention_edges(rows))
+
+
+def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_model.classify(_articles(spark, root))
+
+
+# --- data quality ----------------------------------------------------------------------------
+
+def bar_sanity_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations of both raw bar feeds, written to a quarantine table."""
+    found = (quality.bar_rule_violations(_t(spark, root, "historical_data"), "historical")
+             .unionByName(quality.bar_rule_violations(_t(spark, root, "daily_data"), "daily")))
+    out = tables.table_path(run_dir(spark, "bar_violations"), "bar_violations")
+    tables.append(found, out)
+    return tables.read_path(spark, out, found.schema)
+
+
+def feed_reconcile_bars(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reconcile_feeds(_t(spark, root, "historical_data"), _t(spark, root, "daily_data"))
+
+
+def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
+    def tag(name: str, feed: str) -> DataFrame:
+        return _t(spark, root, name).select(F.lit(feed).alias("feed"), "symbol", "date")
+    tagged = (tag("historical_data", "historical").unionByName(tag("daily_data", "daily"))
+              .unionByName(tag("fact_stocks_prior", "fact")))
+    return quality.coverage(tagged)
+
+
+def stale_symbols(spark: SparkSession, root: str, min_lag: int = 5) -> DataFrame:
+    return quality.stale_symbols(_t(spark, root, "fact_stocks_prior"), min_lag)
+
+
+def fact_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_days(_t(spark, root, "fact_stocks_prior"), _t(spark, root, "historical_data"),
+                                _t(spark, root, "daily_data"))
+
+
+SYMBOL_TABLES = ["historical_data", "daily_data", "daily_quotes", "company_info_data", "news_data",
+                 "fact_stocks_prior", "watchlist"]
+
+
+def symbol_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.case_conflicts([_t(spark, root, n) for n in SYMBOL_TABLES])
+
+
+def fact_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_partition_counts(_t(spark, root, "fact_stocks_prior"))

@@ -295,11 +295,13 @@ def batch_verdicts(decoded: DataFrame) -> DataFrame:
                       F.when(loaded, F.col("_good")).otherwise(F.lit(0)).cast("bigint").alias("rows_out"))
 
 
-def loaded_rows(decoded: DataFrame, verdicts: DataFrame, out_schema: T.StructType) -> DataFrame:
-    """Explode the rows of clean responses in batches that loaded."""
+def loaded_rows(decoded: DataFrame, verdicts: DataFrame, out_schema: T.StructType,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode the rows of clean responses in batches that loaded (``keep``: envelope columns to carry)."""
     ok = verdicts.where("loaded").select("feed", "load_date")
     clean = decoded.where(F.col("reason").isNull()).join(ok, ["feed", "load_date"], "left_semi")
-    return clean.select(F.inline("rows")).select(*out_schema.fieldNames())
+    exploded = clean.select(*[F.col(k).alias(f"_env_{k}") for k in keep], F.inline("rows"))
+    return exploded.select(*[F.col(f"_env_{k}").alias(k) for k in keep], *out_schema.fieldNames())
 
 
 def failures(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
