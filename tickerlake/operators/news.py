@@ -25,24 +25,32 @@ def sentiment_daily_counts(articles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("articles"), *counts, other))
 
 
-def with_last_close(articles: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each article with its symbol's latest bar on or before the publication date."""
-    resolved = resolve_asof(articles, bars.select("symbol", "date", "close"), "symbol", "time_published",
+def with_last_close(articles: DataFrame, bars: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """Each article with its symbol's latest bar on or before the publication date.
+
+    ``probes`` may supply the (symbol, time_published) keys from a cheaper superset
+    of the articles, such as the raw news rows, so the deduplicated articles are
+    computed once.
+    """
+    keys = probes if probes is not None else articles
+    resolved = resolve_asof(keys, bars.select("symbol", "date", "close"), "symbol", "time_published",
                             "date", ["close"], "bar_date")
     return (articles.select("news_id", "symbol", "url", "time_published")
             .join(resolved, ["symbol", "time_published"], "left")
             .select("news_id", "symbol", "url", "time_published", "bar_date", "close"))
 
 
-def next_bar_return_by_label(articles: DataFrame, bars: DataFrame) -> DataFrame:
+def next_bar_return_by_label(articles: DataFrame, bars: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Mean return from the last bar on/before publication to the first bar after it, per label."""
     dated = articles.where(F.col("time_published").isNotNull())
+    keys = probes if probes is not None else dated
     px = bars.select("symbol", "date", "close")
-    before = resolve_asof(dated, px, "symbol", "time_published", "date", ["close"], "before_date")
-    after = resolve_asof(dated, px, "symbol", "time_published", "date", ["close"], "after_date",
+    before = resolve_asof(keys, px, "symbol", "time_published", "date", ["close"], "before_date")
+    after = resolve_asof(keys, px, "symbol", "time_published", "date", ["close"], "after_date",
                          direction="forward", inclusive=False)
     both = (before.withColumnRenamed("close", "before_close")
             .join(after.withColumnRenamed("close", "after_close"), ["symbol", "time_published"]))
+    # The keys may be a superset of the articles' keys; the final join keeps only the articles'.
     usable = (F.col("before_date").isNotNull() & F.col("after_date").isNotNull()
               & (F.col("before_close") != 0) & (F.col("after_close") != 0))
     moves = both.where(usable).select("symbol", "time_published",

@@ -304,11 +304,12 @@ def sentiment_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_with_last_close(spark: SparkSession, root: str) -> DataFrame:
-    return news.with_last_close(_articles(spark, root), _bars(spark, root))
+    return news.with_last_close(_articles(spark, root), _bars(spark, root), probes=_t(spark, root, "news_data"))
 
 
 def sentiment_next_day_return(spark: SparkSession, root: str) -> DataFrame:
-    return news.next_bar_return_by_label(_articles(spark, root), _bars(spark, root))
+    return news.next_bar_return_by_label(_articles(spark, root), _bars(spark, root),
+                                         probes=_t(spark, root, "news_data"))
 
 
 def news_multi_symbol_urls(spark: SparkSession, root: str) -> DataFrame:
