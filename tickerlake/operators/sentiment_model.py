@@ -1,10 +1,10 @@
 """A sentiment-label classifier for news articles, trained with Spark ML.
 
 Features are hashed term frequencies of the lower-cased title and summary,
-re-weighted by inverse document frequency; the model is a multinomial naive
-Bayes classifier.  Training and scoring are distributed Spark ML stages; only
-the fitted model (class priors and term weights, fixed by the hash width)
-lives on the driver.
+re-weighted by inverse document frequency; the model is a multinomial logistic
+regression.  Training (L-BFGS over distributed gradient aggregation) and scoring
+are Spark ML stages; only the fitted coefficients, whose size is fixed by the
+hash width and the five labels, live on the driver.
 
 Articles whose URL hashes (MD5, lower-case hex) to a leading 0, 1 or 2 are held
 out: they are scored but never used to fit the model.
@@ -13,7 +13,7 @@ out: they are scored but never used to fit the model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def fit(training: DataFrame) -> tuple[list[str], PipelineModel]:
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
+        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                           maxIter=100, regParam=0.001),
     ]
     return list(indexer.labels), Pipeline(stages=stages).fit(indexer.transform(training))
 
