@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.news import SENTIMENT_LABELS
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 HELD_OUT_PREFIXES = ("0", "1", "2")
 
 
@@ -40,7 +40,7 @@ def fit(training: DataFrame) -> tuple[list[str], PipelineModel]:
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=100, regParam=0.001),
+                           maxIter=40, regParam=0.001),
     ]
     return list(indexer.labels), Pipeline(stages=stages).fit(indexer.transform(training))
 
