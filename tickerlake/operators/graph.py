@@ -52,4 +52,6 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     return labels.select(F.col("node").alias("symbol"), F.col("label").alias("component"))
