@@ -382,3 +382,9 @@ def symbol_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.daily_partition_counts(_t(spark, root, "fact_stocks_prior"))
+
+
+def quote_latest_per_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's most recent raw quote snapshot (ties broken on the remaining columns)."""
+    quotes = _t(spark, root, "daily_quotes").where(F.col("symbol").isNotNull())
+    return dedup.greatest_row(quotes, ["symbol"], first=["timestamp"])
