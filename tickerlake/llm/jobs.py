@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_pairs, exact_dedup, language_id, secret_scan, token_counts, url_filter
+from tickerlake.llm import byte_pairs, exact_dedup, language_id, secret_scan, shingle_join, token_counts, url_filter
 from tickerlake.llm.samples import remainder
 from tickerlake.sources.tables import table_path
 
@@ -51,3 +51,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     found = language_id.identify(docs, language_id.train_model(docs))
     return found.select("doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word runs, directly or through others."""
+    return shingle_join.near_groups(_table(spark, root, "documents"))
