@@ -77,7 +77,7 @@ def _sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
         for block in blocks(batches):
             sets = list(text_sets(block["text"], size))
             lengths = [len(s) for s in sets]
-            kept = sets if percent is None else [s[:n - _least(percent, n) + 1 + n // 20] for s, n in zip(sets, lengths)]
+            kept = sets if percent is None else [s[:n - _least(percent, n) + 1 + 3 * n // 20] for s, n in zip(sets, lengths)]
             yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(map(_node, sets), pa.int64()), pa.array(lengths, pa.int64()), _lists(kept)],
                                              ["doc_id", "node", "n", "tokens"])
 
@@ -202,7 +202,8 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
 
     lists = kept(_sets(docs, size, percent), "lists")
     nodes = lists.where(f"n >= {percent // (100 - percent)}").dropDuplicates(["node"])  # smaller sets are similar only if equal
-    enough = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 20)
+    # Of a similar pair, the text whose list ends first shares all of it but the few tokens that may differ.
+    enough = 1 + F.floor(3 * F.ceil(F.col("n") * percent / 100) / 20)
     likely = (_shared_tokens(nodes).groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
     chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely")
     sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None)
