@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_pairs, exact_dedup, language_id, secret_scan, shingle_join, token_counts, url_filter
+from tickerlake.llm import byte_pairs, decontaminate, exact_dedup, language_id, quality, secret_scan, shingle_join, token_counts, toxicity, url_filter
 from tickerlake.llm.samples import remainder
 from tickerlake.sources.tables import table_path
 
@@ -56,3 +56,25 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word runs, directly or through others."""
     return shingle_join.near_groups(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """List the benchmark items that documents hold, word for word or with few edits."""
+    return decontaminate.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def _scored(found: DataFrame, threshold: float) -> DataFrame:
+    return found.select("doc_id", (remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the documents is held out of training."""
+    docs = _table(spark, root, "documents")
+    return _scored(toxicity.score_texts(docs, toxicity.train_model(docs, _table(spark, root, "labels"))), 0.5)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for quality; a fifth of the documents is held out of training."""
+    docs = _table(spark, root, "documents")
+    return _scored(toxicity.score_texts(docs, quality.train_model(docs, _table(spark, root, "labels"))), 0.3)

@@ -26,10 +26,10 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
 class Words:
     """``codes[offsets[i]:offsets[i + 1]]`` are the words of text ``i``, as positions in ``distinct``."""
 
-    def __init__(self, texts: pa.Array, lower: str = "ascii"):
+    def __init__(self, texts: pa.Array, lower: str = "ascii", between: str | None = None):
         texts = pc.fill_null(texts, "")
         texts = pc.ascii_lower(texts) if lower == "ascii" else pc.utf8_lower(texts)
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.split_pattern_regex(texts, between) if between else pc.ascii_split_whitespace(texts)
         words = split.flatten()
         real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(real)])
