@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_pairs, exact_dedup, language_id
+from tickerlake.llm import byte_pairs, decontaminate, exact_dedup, language_id, shingle_join
 from tickerlake.session import run_dir
 
 
@@ -26,6 +26,20 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group that shares four fifths of its five-word runs."""
+    groups = shingle_join.near_groups(docs, size=5, percent=80)
+    dropped = groups.where("component_id != doc_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
+    leaking = decontaminate.find_passages(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+
+
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode what is left."""
     return byte_pairs.encode_documents(docs, byte_pairs.read_ranks())
@@ -34,6 +48,8 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", known_language),
     ("exact_dedup", without_copies),
+    ("near_dedup", without_near_copies),
+    ("decontamination", without_benchmark),
     ("tokens", tokens),
 ]
 
