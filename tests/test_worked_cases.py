@@ -2,16 +2,17 @@
 
 import datetime as dt
 import json
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions import compact_timestamp, rating_consensus, rating_sentinel, strict_double, strict_long
+from tickerlake.functions import casts, compact_timestamp, rating_consensus, rating_sentinel, strict_double, strict_long
 from tickerlake.functions.keys import surrogate_key
 from tickerlake.functions.ratings import register_rating_functions
-from tickerlake.operators import staging
+from tickerlake.operators import graph, staging
 from tickerlake.plans import fact
 from tickerlake.sources import landed, tables
 
@@ -184,3 +185,28 @@ def test_upsert_replaces_each_duplicate_target_row(spark):
     fact.build(_facts(spark, [("AAA", 2, 10.0), ("AAA", 3, 11.0), ("AAA", 3, 11.0)]), path)
     fact.upsert(spark, _facts(spark, [("AAA", 3, 99.0)]), path)
     assert _table(spark, path) == [("AAA", 2, 10.0), ("AAA", 3, 99.0), ("AAA", 3, 99.0)]
+
+
+def test_bodies_must_be_one_strict_json_value(spark):
+    # Bodies made up for the test: a good one, one with trailing markup, one in single quotes.
+    good = '{"historicalStockList":[]}'
+    got = landed.decode_history(_landed(spark, [good, good + " <html>", good.replace('"', "'")])).orderBy("response_id").collect()
+    assert [r.reason for r in got] == [None, "not_json", "not_json"]
+
+
+def test_number_text_is_strict_and_truncates(spark):
+    df = spark.createDataFrame([("12.9999999999",), ("12d",), ("0x1p3",), ("1.5e3",), ("-7.9",)], "t string")
+    got = df.select(casts.strict_long(df.t), casts.strict_double(df.t)).collect()
+    assert [r[0] for r in got] == [12, None, None, 1500, -7]
+    assert [r[1] for r in got] == [12.9999999999, None, None, 1500.0, -7.9]
+
+
+def test_timestamps_outside_the_calendar_are_null(spark):
+    df = spark.createDataFrame([(1_700_000_000,), (1_700_000_000_000,), (1_700_000_000_000_000,)], "t long")
+    assert [r[0] for r in df.select(casts.epoch_seconds_to_date(df.t)).collect()] == [D(2023, 11, 14), None, None]
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    order = random.Random(2).sample(range(1000), 1000)
+    links = graph.connected_components(spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long"))
+    assert {(r.node, r.label) for r in links.collect()} == {(n, 0) for n in range(1, 1000)}

@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 COMPACT_TS_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
+# Decimal text as JSON numbers have it, also with spaces, a plus sign or no digit before or after the point.
+NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# The last day of the year 9999, in days since 1970.
+LAST_DAY = 2_932_896
+
+
 def strict_double(text: Column) -> Column:
-    value = text.try_cast("double")
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def strict_long(text: Column) -> Column:
     """Integer text or JSON number; a fraction is truncated toward zero (``12.9`` gives 12)."""
-    exact = text.try_cast("decimal(38,9)")
-    return exact.try_cast("bigint")
+    whole = F.regexp_replace(text, r"\A(\s*[+-]?\d+)\.\d*\s*\z", "$1")  # else the cast would round up long fractions
+    return F.when(text.rlike(NUMBER), whole.try_cast("decimal(38,9)").try_cast("bigint"))
 
 
 def iso_date(text: Column) -> Column:
@@ -37,5 +43,6 @@ def compact_timestamp(text: Column) -> Column:
 
 
 def epoch_seconds_to_date(seconds: Column) -> Column:
-    """Epoch seconds to their UTC calendar day, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """Epoch seconds to their UTC calendar day, independent of the session time zone; NULL outside the years 1970 to 9999."""
+    day = F.floor(seconds / F.lit(86400))
+    return F.date_from_unix_date(F.when(day.between(0, LAST_DAY), day).cast("int"))

@@ -9,7 +9,6 @@ Frames are counted in bars, not calendar days.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,14 +64,8 @@ def ema_close(bars: DataFrame, span: int = 20) -> DataFrame:
     # Self-contained so that executors need only numpy and pandas to run it.
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
-        close = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
-        out = np.full(close.shape, np.nan)
-        prev = np.nan
-        for i, c in enumerate(close):
-            if not np.isnan(c):
-                prev = c if np.isnan(prev) else alpha * c + (1.0 - alpha) * prev
-            out[i] = prev
-        return pdf.assign(**{name: out})
+        close = pdf["close"].astype("float64")
+        return pdf.assign(**{name: close.ewm(alpha=alpha, adjust=False, ignore_na=True).mean()})
 
     schema = f"symbol string, date date, close double, {name} double"
     return bars.select("symbol", "date", "close").groupBy("symbol").applyInPandas(per_symbol, schema)
@@ -83,7 +76,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
     ``peak`` is the running maximum of close; the date a peak was first reached is
     carried forward from the bars that set a new maximum, so no group is ever
-    collected.  The trough is the earliest bar with the least ``close / peak - 1``.
+    collected.  While all closes are 0 there is no fall.  The trough is the earliest bar with the least ``close / peak - 1``.
     """
     priced = bars.where(F.col("close").isNotNull()).select("symbol", "date", "close")
     upto = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,7 +86,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     df = priced.select("symbol", "date", "close",
                        F.max("close").over(upto).alias("peak"),
                        F.when(new_peak, F.col("date")).alias("_peak_start"))
-    df = df.select("symbol", "date", (F.col("close") / F.col("peak") - 1).alias("drawdown"),
+    df = df.select("symbol", "date", F.coalesce(F.try_divide("close", "peak") - 1, F.lit(0.0)).alias("drawdown"),
                    F.last("_peak_start", ignorenulls=True).over(upto).alias("peak_date"))
     worst = F.min(F.struct("drawdown", "date", "peak_date"))
     return df.groupBy("symbol").agg(worst.alias("w")).select(

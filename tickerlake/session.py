@@ -37,13 +37,15 @@ def build_session(app_name: str = "tickerlake", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set to a fresh local folder only when unset."""
+    """The cluster's shared checkpoint folder; where it is unset, a fresh local folder in local mode, else an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tickerlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

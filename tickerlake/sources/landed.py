@@ -70,8 +70,14 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
+def _json(body: Column) -> Column:
+    """The body if all of it is one strict JSON value, else NULL: nothing may follow, and quotes are double."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, body)
+
+
 def _not_json(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNull()
+    return _json(body).isNull()
 
 
 def _first_null_field(rows: Column, required: list[str]) -> Column:
@@ -120,7 +126,7 @@ def _history_bar(symbol: Column, b: Column) -> Column:
 def decode_history(landed: DataFrame) -> DataFrame:
     """One history response holds several symbols, each with its bars; the symbol is copied down."""
     body = F.col("body")
-    df = landed.withColumn("_p", F.from_json(body, _with_corrupt(schemas.HISTORY_PAYLOAD), _JSON_OPTIONS))
+    df = landed.withColumn("_p", F.from_json(_json(body), _with_corrupt(schemas.HISTORY_PAYLOAD), _JSON_OPTIONS))
     items = F.col("_p.historicalStockList")
     bars = F.flatten(F.transform(
         F.filter(items, lambda it: it["historical"].isNotNull()),
@@ -169,7 +175,7 @@ def _quote_row(q: Column) -> Column:
 def decode_quotes(landed: DataFrame) -> DataFrame:
     """A quote response is one top-level JSON array with one object per symbol."""
     body = F.col("body")
-    arr = F.from_json(body, schemas.QUOTE_PAYLOAD)
+    arr = F.from_json(_json(body), schemas.QUOTE_PAYLOAD)
     df = landed.withColumn("_a", arr).withColumn("rows", F.transform(F.col("_a"), _quote_row))
     required = (["price", "changespercentage", "change", "daylow", "dayhigh", "yearhigh", "yearlow",
                  "marketcap", "priceavg50", "priceavg200", "volume", "avgvolume", "open",
@@ -192,7 +198,7 @@ _OVERVIEW_NUMERIC = ["marketcapitalization", "dividendpershare", "analysttargetp
 def decode_overviews(landed: DataFrame) -> DataFrame:
     """One flat object per response; a NULL body or anything but a JSON object is skipped."""
     body = F.col("body")
-    df = landed.withColumn("_p", F.from_json(body, _with_corrupt(schemas.OVERVIEW_PAYLOAD), _JSON_OPTIONS))
+    df = landed.withColumn("_p", F.from_json(_json(body), _with_corrupt(schemas.OVERVIEW_PAYLOAD), _JSON_OPTIONS))
     p = F.col("_p")
     row = F.struct(
         p["Symbol"].alias("symbol"),
@@ -238,7 +244,7 @@ def decode_news(landed: DataFrame) -> DataFrame:
     among the three kept, its batch fails.  Later articles are never examined.
     """
     body = F.col("body")
-    df = landed.withColumn("_p", F.from_json(body, _with_corrupt(schemas.NEWS_PAYLOAD), _JSON_OPTIONS))
+    df = landed.withColumn("_p", F.from_json(_json(body), _with_corrupt(schemas.NEWS_PAYLOAD), _JSON_OPTIONS))
     feed = F.col("_p.feed")
     time_from = compact_timestamp(F.lit(NEWS_TIME_FROM))
     recent = F.filter(feed, lambda it: F.coalesce(compact_timestamp(it["time_published"]) >= time_from,
