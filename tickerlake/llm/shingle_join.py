@@ -206,8 +206,7 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     enough = 1 + F.floor(3 * F.ceil(F.col("n") * percent / 100) / 20)
     likely = (_shared_tokens(nodes).groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
     chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely")
-    sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None)
-                .join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None).where("node is not null").dropDuplicates(["node"]), "sets")
     index = kept(_index(_shared_tokens(sets), percent), "index")
     hubs = (index.groupBy("key").agg(F.min(F.struct("own", "node")).alias("best"), F.count("*").alias("members"))
             .where("members > 1").select("key", F.col("best.node").alias("hub")))
