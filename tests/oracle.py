@@ -12,7 +12,7 @@ import pandas as pd
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "tickerlake", "plans", "sql")
 
 TABLES = ["history_landed", "quote_landed", "overview_landed", "news_landed", "historical_data", "daily_data",
-          "daily_quotes", "company_info_data", "news_data", "fact_stocks_prior", "watchlist"]
+          "daily_quotes", "company_info_data", "news_data", "fact_stocks_prior", "fact_stocks_stopped", "watchlist"]
 
 
 def read_sql(name: str, folder: str = SQL_DIR) -> str:

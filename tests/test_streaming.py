@@ -7,6 +7,7 @@ import tempfile
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force_loaders as bf
 from tests.oracle import assert_same, read_sql, rows_of
@@ -78,6 +79,22 @@ def test_stream_dim_news_ignores_arrival_order(spark, data_root):
         ordered.iloc[chunk:chunk + len(ordered) // 4 + 1].to_parquet(os.path.join(landing, f"part-{i}.parquet"))
     dim = os.path.join(work, "dim")
     stream = stream_jobs.read_stream(spark, landing, schemas.NEWS_DATA, max_files_per_trigger=1)
-    stream_jobs.start_dim_news(stream, dim, os.path.join(work, "ckpt"), buckets=4).awaitTermination()
-    assert_same(stream_jobs.read_dim_news(spark, dim), read_sql("stg_news"), os.path.join(data_root, "odd"))
+    stream_jobs.start_dim_news(stream, dim, os.path.join(work, "ckpt"), merge_every=2).awaitTermination()
+    assert_same(stream_jobs.read_dim_news(spark, dim, merge_every=2), read_sql("stg_news"), os.path.join(data_root, "odd"))
     shutil.rmtree(work)
+
+
+def test_replayed_news_batches_change_nothing(spark):
+    """A batch written again after a stop replaces its own folder only (articles made up for the test)."""
+    dim = tempfile.mkdtemp(prefix="stream-dim-") + "/dim"
+    rows = [[("AAA", day, f"t{day}", url, None, None, None, None) for url in urls] for day, urls in ((3, "ab"), (1, "bc"), (2, "c"), (4, "d"))]
+
+    def write(batch):
+        df = spark.createDataFrame(rows[batch], "symbol string, date int, title string, url string, time_published date, summary string, source string, "
+                                                "overall_sentiment_label string").withColumn("date", F.date_from_unix_date("date"))
+        stream_jobs.write_news_batch(df, batch, dim, merge_every=2)
+
+    for batch in (0, 1, 1, 2, 2, 3):
+        write(batch)
+    got = stream_jobs.read_dim_news(spark, dim, merge_every=2).collect()
+    assert sorted((r.url, r.title) for r in got) == [("a", "t3"), ("b", "t3"), ("c", "t2"), ("d", "t4")]

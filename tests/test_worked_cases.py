@@ -12,8 +12,8 @@ from tickerlake import schemas
 from tickerlake.functions import casts, compact_timestamp, rating_consensus, rating_sentinel, strict_double, strict_long
 from tickerlake.functions.keys import surrogate_key
 from tickerlake.functions.ratings import register_rating_functions
-from tickerlake.operators import graph, staging
-from tickerlake.plans import fact
+from tickerlake.operators import graph, staging, timeseries
+from tickerlake.plans import fact, ingest
 from tickerlake.sources import landed, tables
 
 D = dt.date
@@ -134,8 +134,8 @@ def _facts(spark, rows):
 
 
 def _table(spark, path):
-    return sorted((r.symbol, r.date.day if r.date else None, r.close)
-                  for r in tables.read_path(spark, path, schemas.FACT_STOCKS).collect())
+    return sorted(((r.symbol, r.date.day if r.date else None, r.close) for r in tables.read_path(spark, path, schemas.FACT_STOCKS).collect()),
+                  key=lambda row: (row[0], row[1] or 99, row[2]))
 
 
 @pytest.fixture
@@ -187,6 +187,59 @@ def test_upsert_replaces_each_duplicate_target_row(spark):
     assert _table(spark, path) == [("AAA", 2, 10.0), ("AAA", 3, 99.0), ("AAA", 3, 99.0)]
 
 
+@pytest.mark.parametrize("kind, rows, want", [
+    ("load", [("AAA", 6, 12.0), ("AAA", 7, 13.0)], [("AAA", 2, 10.0), ("AAA", 3, 11.0), ("AAA", 6, 12.0), ("AAA", 7, 13.0)]),
+    ("merge", [("AAA", 3, 99.0)], [("AAA", 2, 10.0), ("AAA", 3, 99.0)]),
+    ("table", [("BBB", 5, 1.0)], [("BBB", 5, 1.0)]),
+])
+def test_stopped_write_is_finished_by_the_next_run(spark, target, kind, rows, want):
+    fact.stage(_facts(spark, rows), target, kind, D(2025, 1, 3))
+    # Stopped after old files went and before all new ones came.
+    tables.empty_partition(_facts(spark, []).drop("date"), target, "date", D(2025, 1, 3 if kind != "load" else 6))
+    fact.load_incremental(spark, _facts(spark, [rows[-1]]), target)
+    assert _table(spark, target) == want
+
+
+def test_undated_rows_load_once_after_a_stop(spark):
+    path = tempfile.mkdtemp(prefix="fact-case-") + "/fact_stocks"
+    fact.build(_facts(spark, [("AAA", None, 1.0)]), path)
+    fact.stage(_facts(spark, [("AAA", None, 1.0), ("BBB", None, 2.0)]), path, "load")
+    fact.load_incremental(spark, _facts(spark, [("BBB", None, 2.0)]), path)
+    assert _table(spark, path) == [("AAA", None, 1.0), ("BBB", None, 2.0)]
+
+
+def test_repair_rebuilds_only_days_with_other_counts(spark, target):
+    source = _facts(spark, [("AAA", 2, 77.0), ("AAA", 4, 12.0), ("AAA", None, 5.0)])
+    report = fact.repair(spark, source, target)
+    assert [(r.date and r.date.day, r.rows_before, r.rows_after) for r in report] == [(None, 0, 1), (3, 1, 0), (4, 0, 1)]
+    assert _table(spark, target) == [("AAA", 2, 10.0), ("AAA", 4, 12.0), ("AAA", None, 5.0)]
+    assert fact.repair(spark, source, target) == []
+
+
+def test_correlation_of_constant_and_disjoint_returns(spark):
+    days = [(s, D(2025, 1, d), r) for d in range(1, 26) for s, r in (("A", d * 0.1), ("B", d * -0.2), ("C", 0.1))] + [("D", D(2025, 3, 1), 0.5)]
+    got = timeseries.pairwise_return_correlation(spark.createDataFrame(days, "symbol string, date date, ret double"),
+                                                 spark.createDataFrame([(s,) for s in "ABCDE"], "symbol string"))
+    found = {(r.symbol_a, r.symbol_b): (r.n_days, r.corr and round(r.corr, 9)) for r in got.collect()}
+    assert found == {("A", "B"): (25, -1.0), ("A", "C"): (25, None), ("B", "C"): (25, None),
+                     ("A", "D"): (0, None), ("B", "D"): (0, None), ("C", "D"): (0, None)}
+
+
+def test_news_after_the_third_is_never_read(spark):
+    items = [{"title": f"t{i}", "time_published": "20250101T101500"} for i in range(3)]
+    got = landed.decode_news(_landed(spark, [json.dumps({"feed": [*items, "junk"]}), json.dumps({"feed": ["junk", *items]})])).orderBy("response_id")
+    assert [(r.reason, r.n_rows) for r in got.collect()] == [(None, 3), ("bad_value", 3)]
+
+
+def test_salvage_takes_what_would_load_alone(spark):
+    good, bad = ({"historicalStockList": [{"symbol": "AAA", "historical": [_bar("2025-01-02", close=c)]}]} for c in (10.0, "n/a"))
+    work = tempfile.mkdtemp(prefix="salvage-")
+    run = ingest.run_feed(spark, "history", _landed(spark, [json.dumps(b) for b in (good, bad, good)]), work)
+    assert [tuple(r)[2:] for r in ingest.salvage_feed(run, work).collect()] == [(3, 0, 1, 2)]
+    assert ingest.salvage_feed(run, work).count() == 0
+    assert tables.read_table(spark, work, "historical_data").count() == 2
+
+
 def test_bodies_must_be_one_strict_json_value(spark):
     # Bodies made up for the test: a good one, one with trailing markup, one in single quotes.
     good = '{"historicalStockList":[]}'

@@ -18,13 +18,17 @@ def _by_symbol() -> Window:
     return Window.partitionBy("symbol").orderBy("date")
 
 
+def with_returns(bars: DataFrame) -> DataFrame:
+    """Adds ``prev_date, prev_close, ret``: the return from each symbol's previous bar (calendar gaps ignored)."""
+    return (bars.withColumn("prev_date", F.lag("date").over(_by_symbol()))
+            .withColumn("prev_close", F.lag("close").over(_by_symbol()))
+            .withColumn("ret", F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)))
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
-    """Close-to-close return from each symbol's previous bar (calendar gaps ignored)."""
-    prev_date = F.lag("date").over(_by_symbol())
-    prev_close = F.lag("close").over(_by_symbol())
-    df = bars.select("symbol", "date", "close", prev_date.alias("prev_date"), prev_close.alias("prev_close"))
-    ret = F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
-    return df.where(F.col("prev_date").isNotNull()).withColumn("ret", ret)
+    """Close-to-close returns; a symbol's first bar has none and is left out."""
+    return (with_returns(bars.select("symbol", "date", "close")).where(F.col("prev_date").isNotNull())
+            .select("symbol", "date", "close", "prev_date", "prev_close", "ret"))
 
 
 def _trailing_mean(col: str, n: int):
@@ -111,42 +115,49 @@ def top_movers(bars: DataFrame, k: int = 10) -> DataFrame:
             .where(F.col("rank") <= k))
 
 
-def pairwise_return_correlation(returns: DataFrame, symbols: list[str], min_days: int = 20) -> DataFrame:
-    """Pearson correlation of daily returns for every pair of ``symbols`` present in ``returns``.
+def pairwise_return_correlation(returns: DataFrame, symbols: DataFrame, min_days: int = 20) -> DataFrame:
+    """Pearson correlation of daily returns for every pair of ``symbols`` that has returns.
 
-    Returns are pivoted to one row per date with one column per symbol, then a
-    single aggregation computes every pair's correlation and overlap count, so no
-    pair rows are materialised per date.  ``corr`` is NULL when fewer than
-    ``min_days`` dates overlap or a side has no variance.
+    The returns of the listed symbols meet on the date, so the list bounds the rows
+    of a day, and the plan is the same for any list.  ``corr`` is NULL when fewer
+    than ``min_days`` dates overlap or a side has no variance.
+    """
+    listed = returns.join(symbols, "symbol", "left_semi").select("symbol", "date", "ret")
+    present = listed.select("symbol").distinct()
+    a, b = present.select(F.col("symbol").alias("symbol_a")), present.select(F.col("symbol").alias("symbol_b"))
+    filled = listed.where(F.col("ret").isNotNull())
+    x = filled.select("date", F.col("symbol").alias("symbol_a"), F.col("ret").alias("x"))
+    y = filled.select("date", F.col("symbol").alias("symbol_b"), F.col("ret").alias("y"))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = (x.join(y, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+             .agg(F.count("*").alias("n_days"), varies.alias("varies"),
+                  F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r")))
+    return (a.join(b, F.col("symbol_a") < F.col("symbol_b")).join(found, ["symbol_a", "symbol_b"], "left")
+            .select("symbol_a", "symbol_b", F.coalesce("n_days", F.lit(0)).alias("n_days"),
+                    F.when((F.col("n_days") >= min_days) & F.col("varies"), F.col("r")).alias("corr")))
+
+
+def momentum_groups(bars: DataFrame, lookback: int = 3, groups: int = 5) -> DataFrame:
+    """Symbols grouped each month by their return over ``lookback`` months, with each group's next month.
+
+    A symbol takes part when its closes of the month, the earlier and the next month
+    all exceed 0.  ``growth`` compounds a group's mean next returns.
     """
-    present = sorted(symbols)
-    if len(present) < 2:
-        spark = returns.sparkSession
-        return spark.createDataFrame([], "symbol_a string, symbol_b string, n_days bigint, corr double")
-    # Pivot on each symbol's position, not its text: column names are case-insensitive,
-    # while symbols that differ only by case are different symbols here.
-    position = F.array_position(F.array(*[F.lit(s) for s in present]), F.col("symbol"))
-    wide = (returns.where(F.col("symbol").isin(present)).withColumn("_pos", position)
-            .groupBy("date").pivot("_pos", list(range(1, len(present) + 1)))
-            .agg(F.first("ret", ignorenulls=True)))
-    aggs, pairs = [], []
-    for i, a in enumerate(present):
-        for j in range(i + 1, len(present)):
-            b = present[j]
-            ca, cb = F.col(f"`{i + 1}`"), F.col(f"`{j + 1}`")
-            both = ca.isNotNull() & cb.isNotNull()
-            x, y = F.when(both, ca), F.when(both, cb)
-            k = len(pairs)
-            # Welford-based moments over the overlapping dates only; a constant side has
-            # variance exactly 0, which try_divide turns into NULL instead of an error.
-            aggs += [F.count_if(both).alias(f"n_{k}"), F.covar_pop(x, y).alias(f"cv_{k}"),
-                     F.var_pop(x).alias(f"vx_{k}"), F.var_pop(y).alias(f"vy_{k}")]
-            pairs.append((a, b))
-    row = wide.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"),
-                        F.col(f"n_{i}").alias("n_days"),
-                        F.try_divide(F.col(f"cv_{i}"), F.sqrt(F.col(f"vx_{i}") * F.col(f"vy_{i}"))).alias("corr"))
-               for i, (a, b) in enumerate(pairs)]
-    out = row.select(F.inline(F.array(*entries)))
-    return out.select("symbol_a", "symbol_b", "n_days",
-                      F.when(F.col("n_days") >= min_days, F.col("corr")).alias("corr"))
+    month = F.trunc("date", "month")
+    closes = (bars.groupBy("symbol", month.alias("month")).agg(F.max_by("close", "date").alias("close"))
+              .withColumn("number", F.year("month") * 12 + F.month("month")))
+
+    def close_at(months: int):
+        return F.max("close").over(Window.partitionBy("symbol").orderBy("number").rangeBetween(months, months))
+
+    part = (closes.select("symbol", "month", "close", close_at(-lookback).alias("earlier"), close_at(1).alias("later"))
+            .where("close > 0 and earlier > 0 and later > 0")
+            .select("symbol", "month", (F.col("close") / F.col("earlier") - 1).alias("signal"),
+                    (F.col("later") / F.col("close") - 1).alias("next_return")))
+    in_month = Window.partitionBy("month")
+    place = F.row_number().over(in_month.orderBy("signal", "symbol")) - 1
+    bucket = F.floor(groups * place / F.count("*").over(in_month)) + 1
+    grouped = (part.withColumn("bucket", bucket.cast("int")).groupBy("month", "bucket")
+               .agg(F.count("*").alias("symbols"), F.avg("signal").alias("avg_signal"), F.avg("next_return").alias("avg_next_return")))
+    so_far = Window.partitionBy("bucket").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grouped.withColumn("growth", F.product(1 + F.col("avg_next_return")).over(so_far))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.company import snapshot_versions
 from tickerlake.operators.staging import stg_company, stg_news
 from tickerlake.sources import tables
 
@@ -33,3 +34,12 @@ def build_dim_company(company_info: DataFrame, target_path: str) -> None:
 def build_dim_news(news: DataFrame, target_path: str) -> None:
     validate_not_null(news, ["symbol", "url"], "news_data")
     tables.replace(stg_news(news), target_path)
+
+
+def build_company_versions(company_info: DataFrame, target_path: str) -> None:
+    """Replace the table of company versions, each with the dates it holds for."""
+    versions = snapshot_versions(stg_company(company_info))
+    repeated = versions.groupBy("symbol", "valid_from").count().where("count > 1").limit(5).collect()
+    if repeated:
+        raise InvalidInput(f"company versions repeat (symbol, valid_from): {[(r.symbol, r.valid_from) for r in repeated]}")
+    tables.replace(versions, target_path)

@@ -8,27 +8,22 @@ or loaded twice, appears twice with the same ``stock_id``).
 Incremental loads follow a high-water mark: only source bars strictly later than
 the table's greatest date are appended.  Those bars all land in day partitions
 later than the mark, which do not exist yet, so the write replaces exactly those
-partitions (dynamic partition overwrite) and a rerun or a restart after a stop
-rewrites the same partitions with the same rows instead of doubling them.  The
-mark of a run is logged in ``<table>/_loads`` before writing, so a restarted run
-uses the original mark rather than one moved by its own partial output.
+partitions (dynamic partition overwrite).  Every write is staged under
+``<table>_state`` first; the next run finishes one that was stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators.dedup import desc_nulls_low, top_one
 from tickerlake.operators.staging import FACT_COLUMNS, stg_daily, stg_historical
 from tickerlake.sources import tables
 
-LOAD_LOG = "_loads"
-LOAD_LOG_SCHEMA = schemas.ddl("run_id STRING, mark DATE, status STRING")
-
 
 def fact_source(historical: DataFrame, daily: DataFrame) -> DataFrame:
     """The bag union of both feeds' staging rows (stock_id + 14 columns)."""
@@ -85,65 +80,86 @@ def duplicate_keys(source_tagged: DataFrame) -> DataFrame:
 
 
 # --- writes ------------------------------------------------------------------------
+#
+# Replacing partitions deletes their files before the new ones are in place.  Every
+# write therefore keeps its rows in a staged copy first and notes the run; a run that
+# finds an unfinished one repeats the replacement from that copy.
+
+RUN_SCHEMA = schemas.ddl("seq BIGINT, kind STRING, mark DATE, status STRING")
+
+
+def _state_path(target_path: str, name: str) -> str:
+    # Beside the table, since a full replacement clears the table's own folder.
+    return f"{target_path.rstrip('/')}_state/{name}"
 
-def build(source: DataFrame, target_path: str) -> None:
-    """First build or full refresh: replace the table with the whole source, one folder per day."""
-    tables.replace_partitioned(source.select(*FACT_COLUMNS), target_path)
 
+def last_run(spark: SparkSession, target_path: str) -> Row | None:
+    """The table's latest noted write: ``seq, kind, mark, status``."""
+    notes = []
+    for slot in ("0", "1"):
+        path = _state_path(target_path, slot)
+        if tables.path_exists(spark, path, RUN_SCHEMA):
+            notes += tables.read_path(spark, path, RUN_SCHEMA).collect()
+    return max(notes, key=lambda note: note.seq, default=None)
 
-def _log_path(target_path: str) -> str:
-    return f"{target_path.rstrip('/')}/{LOAD_LOG}"
 
+def _note(spark: SparkSession, target_path: str, kind: str, mark: dt.date | None, status: str) -> None:
+    # Notes alternate between two slots, so the one before stays readable while this one is written.
+    latest = last_run(spark, target_path)
+    seq = latest.seq + 1 if latest else 0
+    tables.replace(spark.createDataFrame([(seq, kind, mark, status)], RUN_SCHEMA).coalesce(1), _state_path(target_path, str(seq % 2)))
 
-def _read_log(spark: SparkSession, target_path: str) -> list:
-    path = _log_path(target_path)
-    if not tables.path_exists(spark, path, LOAD_LOG_SCHEMA):
-        return []
-    return tables.read_path(spark, path, LOAD_LOG_SCHEMA).collect()
 
+def stage(rows: DataFrame, target_path: str, kind: str, mark: dt.date | None = None) -> None:
+    """Write the rows of a coming replacement and note it as open.
 
-def _log(spark: SparkSession, target_path: str, run_id: str, mark: dt.date | None, status: str) -> None:
-    row = spark.createDataFrame([(run_id, mark, status)], LOAD_LOG_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(_log_path(target_path))
+    ``kind`` is 'table' (replace everything), 'load' or 'merge' (replace the days of the rows).
+    """
+    tables.replace(rows.select(*FACT_COLUMNS), _state_path(target_path, "staged"))
+    _note(rows.sparkSession, target_path, kind, mark, "staged")
 
 
-def unfinished_run(spark: SparkSession, target_path: str) -> tuple[str, dt.date | None] | None:
-    """The run id and mark of a load that started but never finished, if any."""
-    entries = _read_log(spark, target_path)
-    finished = {r.run_id for r in entries if r.status == "finished"}
-    open_runs = [r for r in entries if r.status == "started" and r.run_id not in finished]
-    if not open_runs:
+def finish(spark: SparkSession, target_path: str) -> Row | None:
+    """Carry out the staged replacement, if one is open, and return its note.  Repeating it changes nothing."""
+    run = last_run(spark, target_path)
+    if run is None or run.status == "finished":
         return None
-    return open_runs[-1].run_id, open_runs[-1].mark
+    rows = tables.read_path(spark, _state_path(target_path, "staged"), schemas.FACT_STOCKS)
+    write = tables.replace_partitioned if run.kind == "table" else tables.overwrite_partitions
+    write(rows, target_path)
+    _note(spark, target_path, run.kind, run.mark, "finished")
+    return run
+
+
+def build(source: DataFrame, target_path: str) -> None:
+    """First build or full refresh: replace the table with the whole source, one folder per day."""
+    finish(source.sparkSession, target_path)  # its staged copy is about to be replaced
+    stage(source, target_path, "table")
+    finish(source.sparkSession, target_path)
 
 
 def load_incremental(spark: SparkSession, source: DataFrame, target_path: str) -> dt.date | None:
     """Append the source bars strictly later than the table's mark; returns the mark used.
 
-    * No table yet: full build.
-    * A previous run stopped part-way: resume it with its logged mark.
-    * Otherwise: mark = greatest non-null date now in the table.
-    Only day partitions later than the mark are written; existing days stay untouched.
+    A stopped write is finished first.  Without a table this is a full build.
+    Otherwise the mark is the greatest non-null date now in the table, and only day
+    partitions later than the mark are written; existing days stay untouched.
     """
+    stopped = finish(spark, target_path)
+    if stopped is not None and stopped.kind == "load" and stopped.mark is None:
+        return None  # that load took every source row, undated ones too, which no mark would keep out now
     if not tables.path_exists(spark, target_path, schemas.FACT_STOCKS):
         build(source, target_path)
         return None
-    resumed = unfinished_run(spark, target_path)
-    if resumed is not None:
-        run_id, mark = resumed
-    else:
-        run_id = uuid.uuid4().hex
-        target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
-        mark = target.agg(F.max("date")).first()[0]
-        _log(spark, target_path, run_id, mark, "started")
+    target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
+    mark = target.agg(F.max("date")).first()[0]
     new_rows = after_mark(source, mark).select(*FACT_COLUMNS)
     if mark is None:
         # Without a mark every source row loads, NULL dates included; keep the table's own
         # undated rows in the one partition that both may share.
-        target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
         new_rows = new_rows.unionByName(target.where(F.col("date").isNull()))
-    tables.overwrite_partitions(new_rows, target_path)
-    _log(spark, target_path, run_id, mark, "finished")
+    stage(new_rows, target_path, "load", mark)
+    finish(spark, target_path)
     return mark
 
 
@@ -169,18 +185,58 @@ def conflicting_keys(target: DataFrame, source: DataFrame) -> DataFrame:
     return multi.join(target.select("stock_id").distinct(), "stock_id", "left_semi")
 
 
+def settle_keys(source_tagged: DataFrame) -> DataFrame:
+    """One source row per ``stock_id``: the daily feed's before the historical one's, then the greatest close,
+    then the greatest on the remaining columns in table order (NULL lowest)."""
+    rest = [c for c in FACT_COLUMNS if c not in ("stock_id", "close")]
+    order = [F.col("feed").asc(), *desc_nulls_low(["close", *rest])]
+    return top_one(source_tagged, ["stock_id"], order).select(*FACT_COLUMNS)
+
+
+def on_days(table: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """The rows of the given days (None: undated rows), as a filter that prunes partitions."""
+    dated = F.col("date").isin([d for d in days if d is not None])
+    return table.where(dated | F.col("date").isNull() if None in days else dated)
+
+
 def upsert(spark: SparkSession, source: DataFrame, target_path: str) -> None:
     """Merge the source into the table, rewriting only the day partitions the source touches.
 
     The key determines the day, so every target row a source key can match lies in a
     touched partition; untouched days are neither read nor written.
     """
-    target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
+    finish(spark, target_path)
+    days = [r.date for r in source.select("date").distinct().collect()]  # bounded by the calendar
+    target = on_days(tables.read_path(spark, target_path, schemas.FACT_STOCKS), days)
     bad = conflicting_keys(target, source).limit(5).collect()
     if bad:
         raise UpsertConflict(
             "several source rows match target stock_id(s) " + ", ".join(r.stock_id for r in bad)
             + "; target left unchanged")
-    touched = source.select("date").distinct()
-    target_touched = target.join(touched, target["date"].eqNullSafe(touched["date"]), "left_semi")
-    tables.overwrite_partitions(upsert_rows(target_touched, source), target_path)
+    stage(upsert_rows(target, source), target_path, "merge")
+    finish(spark, target_path)
+
+
+def differing_days(target: DataFrame, source: DataFrame) -> DataFrame:
+    """``date, rows_before, rows_after`` of the days whose row counts differ; undated rows are one day."""
+    counts = (target.select("date", F.lit(1).alias("before"), F.lit(0).alias("after"))
+              .unionByName(source.select("date", F.lit(0).alias("before"), F.lit(1).alias("after")))
+              .groupBy("date").agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after")))
+    return counts.where("rows_before != rows_after")
+
+
+def repair(spark: SparkSession, source: DataFrame, target_path: str) -> list[Row]:
+    """Rebuild the days whose row count differs from the source; returns them with both counts.
+
+    Days with equal counts are not written, so corrections made there by hand stay.
+    """
+    finish(spark, target_path)
+    target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
+    report = differing_days(target, source).orderBy("date").collect()  # bounded by the calendar
+    if any(r.rows_after for r in report):
+        stage(on_days(source, [r.date for r in report]), target_path, "merge")
+        finish(spark, target_path)
+    for day in report:
+        if not day.rows_after:
+            tables.empty_partition(target.drop("date"), target_path, "date", day.date)
+    return report

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators.dedup import greatest_row
 from tickerlake.sources import landed as landed_src
 from tickerlake.sources import tables
 
 FAILURES_TABLE = "landed_failures"
 BATCHES_TABLE = "ingest_batches"
+SALVAGED = schemas.ddl("feed STRING, load_date DATE")
 
 FAILURE_COLUMNS = ["feed", "response_id", "load_date", "reason", "batch_failed"]
 BATCH_COLUMNS = ["feed", "load_date", "responses", "skipped", "loaded", "rows_out"]
@@ -86,13 +88,45 @@ def batch_summary(decoded_runs: list[FeedRun]) -> DataFrame:
     return out
 
 
-def read_raw(spark: SparkSession, warehouse: str, feed: str) -> DataFrame:
-    return tables.read_table(spark, warehouse, landed_src.FEED_TABLES[feed])
-
-
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.TABLES[name])
-
-
-def batches_loaded(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("loaded")).select("feed", "load_date")
+def salvage_feed(run: FeedRun, warehouse: str) -> DataFrame:
+    """Append the usable responses of a feed's failed batches; returns one row per failed batch.
+
+    Responses that would fail alone go to ``<raw table>_rejected``.  Batches noted in
+    ``salvaged_batches`` were recovered before and are left out.
+    """
+    spark, noted = run.decoded.sparkSession, tables.table_path(warehouse, "salvaged_batches")
+    failed = run.verdicts.where("not loaded").select("feed", "load_date")
+    if tables.path_exists(spark, noted, SALVAGED):
+        failed = failed.join(tables.read_path(spark, noted, SALVAGED), ["feed", "load_date"], "left_anti")
+    responses = run.decoded.join(failed, ["feed", "load_date"], "left_semi")
+    good, bad = F.col("reason").isNull(), F.col("reason").isNotNull() & ~F.col("skipped")
+    report = responses.groupBy("feed", "load_date").agg(
+        F.count("*").alias("responses"), F.count_if("skipped").alias("skipped"), F.count_if(bad).alias("failed"),
+        F.sum(F.when(good, F.col("n_rows")).otherwise(0)).alias("recovered_rows")).checkpoint()
+    name = landed_src.FEED_TABLES[run.feed]
+    tables.append(responses.where(good).select(F.inline("rows")).select(*schemas.TABLES[name].fieldNames()),
+                  tables.table_path(warehouse, name))
+    tables.append(responses.where(bad).select("response_id", "load_date", "reason", "bad_field"),
+                  tables.table_path(warehouse, f"{name}_rejected"))
+    tables.append(report.select("feed", "load_date"), noted)
+    return report
+
+
+def backfill_news(spark: SparkSession, landed: DataFrame, warehouse: str, work_dir: str,
+                  time_from: str = landed_src.NEWS_TIME_FROM, article_limit: int | None = None) -> DataFrame:
+    """Append to ``news_data`` the landed articles that neither it nor the regular load holds; returns them.
+
+    One row per symbol and URL is added, its latest copy.  A rerun finds all of them
+    in the table and adds nothing.  Items without a readable time go to ``news_data_undated``.
+    """
+    target = tables.table_path(warehouse, "news_data")
+    regular = landed_src.ingest("news", landed).rows
+    held = tables.read_table(spark, warehouse, "news_data").unionByName(regular).select("symbol", "url").distinct()
+    found = greatest_row(landed_src.readable_news(landed, time_from, article_limit), ["symbol", "url"], first=["date"]).alias("found")
+    same = F.col("found.symbol").eqNullSafe(held["symbol"]) & F.col("found.url").eqNullSafe(held["url"])
+    new = f"{work_dir.rstrip('/')}/news_backfill"
+    tables.replace(found.join(held, same, "left_anti"), new)
+    rows = tables.read_path(spark, new, schemas.NEWS_DATA)
+    tables.append(rows, target)
+    tables.replace(landed_src.undated_news(landed), tables.table_path(warehouse, "news_data_undated"))
+    return rows

@@ -18,8 +18,9 @@ from tickerlake.functions.ratings import register_rating_functions
 from tickerlake.operators import asof, company, dedup, graph, indicators, news, quality, sentiment_model, sketches, staging
 from tickerlake.operators import bars as bars_op
 from tickerlake.operators import timeseries as ts
-from tickerlake.plans import dims, fact, ingest
+from tickerlake.plans import dims, fact, ingest, published
 from tickerlake.session import run_dir
+from tickerlake.sources import landed as landed_src
 from tickerlake.sources import tables
 
 
@@ -233,12 +234,13 @@ CORE_LIST = "core"
 
 def return_correlation_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of daily returns for each pair of core-watchlist symbols."""
-    returns = ts.daily_returns(_bars(spark, root))
-    core = (_t(spark, root, "watchlist").where(F.col("list_name") == CORE_LIST)
-            .select("symbol").where(F.col("symbol").isNotNull()).distinct())
-    # The pair list is the only thing gathered to the driver: one name per core symbol with returns.
-    members = [r.symbol for r in core.join(returns.select("symbol").distinct(), "symbol", "left_semi").collect()]
-    return ts.pairwise_return_correlation(returns, members, min_days=20)
+    core = _t(spark, root, "watchlist").where(F.col("list_name") == CORE_LIST).select("symbol")
+    return ts.pairwise_return_correlation(ts.daily_returns(_bars(spark, root)), core, min_days=20)
+
+
+def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Follow symbols grouped by their past return into the next month."""
+    return ts.momentum_groups(_bars(spark, root))
 
 
 def fact_with_company_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -388,3 +390,35 @@ def quote_latest_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's most recent raw quote snapshot (ties broken on the remaining columns)."""
     quotes = _t(spark, root, "daily_quotes").where(F.col("symbol").isNotNull())
     return dedup.greatest_row(quotes, ["symbol"], first=["timestamp"])
+
+
+# --- tables made from published ones ------------------------------------------------------
+
+def dim_company_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The company dimension as versions with the dates they hold for."""
+    out = tables.table_path(run_dir(spark, "company_versions"), "dim_company_scd2")
+    dims.build_company_versions(_t(spark, root, "company_info_data"), out)
+    return spark.read.parquet(out)
+
+
+def build_stock_day_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting table: each symbol's day with return, company and news since the last bar."""
+    out = tables.table_path(run_dir(spark, "stock_days"), "stock_days")
+    tables.replace(published.stock_days(_bars(spark, root), _snapshots(spark, root), staging.stg_news(_t(spark, root, "news_data"))), out)
+    return spark.read.parquet(out)
+
+
+def validate_published_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Count the rows of the fact table and both dimensions that break a key, date or reference rule."""
+    quarantine = tables.table_path(run_dir(spark, "validation"), "faulty_rows")
+    return published.validate(_t(spark, root, "fact_stocks_prior"), build_dim_company(spark, root), build_dim_news(spark, root), quarantine)
+
+
+def salvage_failed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load the usable responses of failed batches of all feeds, and count them by batch."""
+    work, report = run_dir(spark, "salvage"), None
+    for feed in landed_src.FEEDS:
+        run = ingest.run_feed(spark, feed, _t(spark, root, f"{feed}_landed"), work)
+        part = ingest.salvage_feed(run, work)
+        report = part if report is None else report.unionByName(part)
+    return report

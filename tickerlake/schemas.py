@@ -71,9 +71,8 @@ OVERVIEW_FIELDS = [
 OVERVIEW_PAYLOAD = _all_strings(OVERVIEW_FIELDS)
 
 NEWS_ITEM_FIELDS = ["title", "url", "time_published", "summary", "source", "overall_sentiment_label"]
-NEWS_PAYLOAD = T.StructType([
-    T.StructField("feed", T.ArrayType(_all_strings(NEWS_ITEM_FIELDS))),
-])
+NEWS_ITEM = _all_strings(NEWS_ITEM_FIELDS)
+NEWS_PAYLOAD = T.StructType([T.StructField("feed", T.ArrayType(T.StringType()))])  # items stay JSON text until chosen
 
 # --- raw warehouse tables ----------------------------------------------------
 
@@ -138,10 +137,7 @@ TABLES: dict[str, T.StructType] = {
     "watchlist": WATCHLIST,
     "fact_stocks": FACT_STOCKS,
     "fact_stocks_prior": FACT_STOCKS,
+    "fact_stocks_stopped": FACT_STOCKS,
     "dim_company": DIM_COMPANY,
     "dim_news": DIM_NEWS,
 }
-
-
-def column_names(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields]

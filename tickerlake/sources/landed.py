@@ -141,11 +141,6 @@ def decode_history(landed: DataFrame) -> DataFrame:
 
 # --- quotes --------------------------------------------------------------------
 
-_QUOTE_DOUBLES = ["price", "changespercentage", "change", "daylow", "dayhigh", "yearhigh", "yearlow",
-                  "marketcap", "priceavg50", "priceavg200", "open", "previousclose", "eps", "pe"]
-_QUOTE_LONGS = ["volume", "avgvolume", "sharesoutstanding"]
-
-
 def _quote_row(q: Column) -> Column:
     return F.struct(
         q["symbol"].alias("symbol"),
@@ -237,20 +232,15 @@ def decode_overviews(landed: DataFrame) -> DataFrame:
 
 # --- news ----------------------------------------------------------------------
 
-def decode_news(landed: DataFrame) -> DataFrame:
-    """Keep the first three articles published from 2024 on, in feed order, tagged with the request symbol.
+def _published(item: Column) -> Column:
+    """The publication time of a feed item that is still JSON text."""
+    return compact_timestamp(F.get_json_object(item, "$.time_published"))
 
-    Articles whose time cannot be read are not filtered out; if one of them is
-    among the three kept, its batch fails.  Later articles are never examined.
-    """
-    body = F.col("body")
-    df = landed.withColumn("_p", F.from_json(_json(body), _with_corrupt(schemas.NEWS_PAYLOAD), _JSON_OPTIONS))
-    feed = F.col("_p.feed")
-    time_from = compact_timestamp(F.lit(NEWS_TIME_FROM))
-    recent = F.filter(feed, lambda it: F.coalesce(compact_timestamp(it["time_published"]) >= time_from,
-                                                  F.lit(True)))
-    kept = F.slice(recent, 1, NEWS_ITEMS_PER_RESPONSE)
-    rows = F.transform(kept, lambda it: F.struct(
+
+def _articles(items: Column) -> Column:
+    """Feed items in JSON text as ``news_data`` rows, tagged with the request's symbol and load date."""
+    parsed = F.transform(items, lambda it: F.from_json(it, schemas.NEWS_ITEM))
+    return F.transform(parsed, lambda it: F.struct(
         F.col("request_symbol").alias("symbol"),
         F.col("load_date").alias("date"),
         it["title"].alias("title"),
@@ -260,7 +250,22 @@ def decode_news(landed: DataFrame) -> DataFrame:
         it["source"].alias("source"),
         it["overall_sentiment_label"].alias("overall_sentiment_label"),
     ))
-    df = df.withColumn("rows", rows)
+
+
+def _feed(landed: DataFrame) -> DataFrame:
+    """Adds ``_feed``, the body's news items as JSON text; NULL where the body has no feed."""
+    return landed.withColumn("_feed", F.from_json(_json(F.col("body")), schemas.NEWS_PAYLOAD)["feed"])
+
+
+def decode_news(landed: DataFrame, time_from: str = NEWS_TIME_FROM, limit: int = NEWS_ITEMS_PER_RESPONSE) -> DataFrame:
+    """Keep the first ``limit`` articles published from ``time_from`` on, in feed order.
+
+    Articles whose time cannot be read are not filtered out; if one of them is
+    among those kept, its batch fails.  Later articles are never examined.
+    """
+    body, feed = F.col("body"), F.col("_feed")
+    recent = F.filter(feed, lambda it: F.coalesce(_published(it) >= compact_timestamp(F.lit(time_from)), F.lit(True)))
+    df = _feed(landed).withColumn("rows", _articles(F.slice(recent, 1, limit)))
     bad = _first_null_field(F.col("rows"), ["time_published"])
     not_json = F.when(feed.isNull(), _not_json(body)).otherwise(F.lit(False))
     reason = (F.when(body.isNull(), "no_body")
@@ -271,6 +276,19 @@ def decode_news(landed: DataFrame) -> DataFrame:
     return _finish(df, "news", reason, bad, skipped)
 
 
+def readable_news(landed: DataFrame, time_from: str = NEWS_TIME_FROM, limit: int | None = None) -> DataFrame:
+    """The first ``limit`` articles (None: all) of each feed with a readable time from ``time_from`` on."""
+    recent = F.filter(F.col("_feed"), lambda it: _published(it) >= compact_timestamp(F.lit(time_from)))
+    kept = recent if limit is None else F.slice(recent, 1, limit)
+    return _feed(landed).select(F.inline(_articles(kept)))
+
+
+def undated_news(landed: DataFrame) -> DataFrame:
+    """``response_id, item`` of the feed items whose publication time cannot be read."""
+    return (_feed(landed).select("response_id", F.explode("_feed").alias("item"))
+            .where(_published(F.col("item")).isNull()))
+
+
 DECODERS = {
     "history": decode_history,
     "quote": decode_quotes,
@@ -313,9 +331,9 @@ def loaded_rows(decoded: DataFrame, verdicts: DataFrame, out_schema: T.StructTyp
 def failures(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every response that is skipped or fails its batch, with its reason.
 
-    ``batch_failed`` is True when the response's batch yields no rows.
+    ``batch_failed`` is True when some response of the batch fails it; skipped ones do not.
     """
-    v = verdicts.select("feed", "load_date", (F.col("rows_out") == 0).alias("batch_failed"))
+    v = verdicts.select("feed", "load_date", (~F.col("loaded")).alias("batch_failed"))
     return (decoded.where(F.col("reason").isNotNull())
             .select("feed", "response_id", "load_date", "reason", "bad_field")
             .join(v, ["feed", "load_date"], "left")

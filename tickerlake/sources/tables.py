@@ -68,5 +68,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    _day_layout(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+def empty_partition(df: DataFrame, path: str, partition_col: str, value: object) -> None:
+    """Replace one partition by no rows; ``df`` gives the table's other columns."""
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    replace(df.limit(0), f"{path.rstrip('/')}/{partition_col}={name}")

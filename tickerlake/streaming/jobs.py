@@ -5,10 +5,11 @@
   contributes nothing and goes to a quarantine table instead.  Decoding is
   stateless, so clean rows are written by the exactly-once Parquet file sink.
 * ``start_dim_news``: the news dimension maintained from streamed news rows.
-  The table is bucketed by a hash of (symbol, url); each micro-batch keeps its
-  latest row per key, merges it with the stored rows of the buckets it touches
-  and rewrites only those buckets.  Merging takes the greatest row, so a late
-  row with an older load date never wins and replaying a batch changes nothing.
+  Each micro-batch writes its latest row per (symbol, url) to a folder of its own,
+  and readers take the latest row over the folders.  So a late row with an older
+  load date never wins, no batch touches another's rows, and a replayed batch
+  writes the same folder again.  Now and then a batch holds all rows so far, and
+  readers leave out the folders before it.
 * ``start_fact_high_water``: bars streamed into the fact table, each micro-batch
   appending only bars later than the table's mark (the incremental load).
 """
@@ -20,16 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
-from tickerlake.functions.keys import surrogate_key
-from tickerlake.operators.dedup import desc_nulls_low, top_one
-from tickerlake.operators.staging import stg_daily, stg_historical
+from tickerlake.operators.dedup import greatest_row
+from tickerlake.operators.staging import stg_daily, stg_historical, stg_news
 from tickerlake.plans import fact
 from tickerlake.sources import landed as landed_src
 from tickerlake.session import run_dir
 from tickerlake.sources import tables
 
-DIM_NEWS_BUCKETS = 64
-_NEWS_TIE_BREAK = ["title", "time_published", "summary", "source", "overall_sentiment_label"]
+MERGE_EVERY = 100  # batches until one holds all rows so far
 
 QUARANTINE_COLUMNS = ["feed", "response_id", "request_symbol", "load_date", "reason", "bad_field", "skipped"]
 
@@ -65,49 +64,38 @@ def start_landed_ingest(landed: DataFrame, feed: str, target_path: str, quaranti
 
 # --- news dimension --------------------------------------------------------------------
 
-DIM_NEWS_STORED = schemas.ddl(
-    "news_id STRING, symbol STRING, title STRING, url STRING, time_published DATE, summary STRING, "
-    "source STRING, overall_sentiment_label STRING, date DATE, bucket INT")
+NEWS_BATCHES = schemas.ddl(
+    "symbol STRING, date DATE, title STRING, url STRING, time_published DATE, summary STRING, "
+    "source STRING, overall_sentiment_label STRING, batch BIGINT")
 
 
-def _latest_per_article(df: DataFrame) -> DataFrame:
-    return top_one(df, ["symbol", "url"], desc_nulls_low(["date", *_NEWS_TIE_BREAK]))
+def _stored_news(spark: SparkSession, dim_path: str, merge_every: int, before: int | None = None) -> DataFrame:
+    """The rows of all batches that matter, optionally only of those before one."""
+    stored = tables.read_path(spark, dim_path, NEWS_BATCHES)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    newest = stored.agg(F.max("batch")).first()[0] or 0
+    # The newest batch may have stopped half-way; only those before it are sure to be whole.
+    return stored.where(F.col("batch") >= max(0, newest - 1) // merge_every * merge_every).drop("batch")
 
 
-def _as_dim(news_rows: DataFrame, buckets: int) -> DataFrame:
-    return news_rows.select(
-        surrogate_key("symbol", "url", "date").alias("news_id"),
-        "symbol", "title", "url", "time_published", "summary", "source", "overall_sentiment_label", "date",
-        F.pmod(F.xxhash64("symbol", "url"), F.lit(buckets)).cast("int").alias("bucket"))
-
-
-def merge_news_batch(batch: DataFrame, dim_path: str, buckets: int = DIM_NEWS_BUCKETS) -> None:
-    """Upsert one batch of raw news rows into the bucketed dimension at ``dim_path``."""
-    spark = batch.sparkSession
-    incoming = _as_dim(_latest_per_article(batch), buckets)
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if tables.path_exists(spark, dim_path, DIM_NEWS_STORED):
-        stored = tables.read_path(spark, dim_path, DIM_NEWS_STORED).where(F.col("bucket").isin(touched))
-        merged = _latest_per_article(stored.unionByName(incoming))
-    else:
-        merged = incoming
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(dim_path))
+def write_news_batch(batch: DataFrame, batch_id: int, dim_path: str, merge_every: int = MERGE_EVERY) -> None:
+    """Store one batch of raw news rows in the dimension at ``dim_path``."""
+    rows = batch.select(*schemas.NEWS_DATA.fieldNames())
+    if batch_id and batch_id % merge_every == 0:
+        rows = rows.unionByName(_stored_news(batch.sparkSession, dim_path, merge_every, before=batch_id))
+    tables.replace(greatest_row(rows, ["symbol", "url"], first=["date"]), f"{dim_path.rstrip('/')}/batch={batch_id}")
 
 
 def start_dim_news(news_stream: DataFrame, dim_path: str, checkpoint: str, available_now: bool = True,
-                   buckets: int = DIM_NEWS_BUCKETS) -> StreamingQuery:
+                   merge_every: int = MERGE_EVERY) -> StreamingQuery:
     writer = (news_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _batch_id: merge_news_batch(df, dim_path, buckets)))
+              .foreachBatch(lambda df, batch_id: write_news_batch(df, batch_id, dim_path, merge_every)))
     return _trigger(writer, available_now).start()
 
 
-def read_dim_news(spark: SparkSession, dim_path: str) -> DataFrame:
-    return tables.read_path(spark, dim_path, DIM_NEWS_STORED).select(*schemas.DIM_NEWS.fieldNames())
+def read_dim_news(spark: SparkSession, dim_path: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    return stg_news(_stored_news(spark, dim_path, merge_every)).select(*schemas.DIM_NEWS.fieldNames())
 
 
 # --- fact table -----------------------------------------------------------------------------
