@@ -191,7 +191,6 @@ def load(feed: str, landed: pd.DataFrame):
         out = [] if b["failed"] else b["rows"]
         appended.extend(out)
         summary.append((feed, day, b["responses"], b["skipped"], not b["failed"], len(out)))
-    rows_out = {s[1]: s[5] for s in summary}
-    failures = [(feed, r.response_id, r.load_date, reason, rows_out[r.load_date] == 0)
+    failures = [(feed, r.response_id, r.load_date, reason, batches[r.load_date]["failed"])
                 for r, reason, skipped, rows in decoded if reason is not None]
     return appended, failures, summary
