@@ -143,14 +143,18 @@ class Vocabulary:
         """The tokens of a whole text."""
         return next(self.encode_all([text]))
 
+    def cut(self, texts: list[str]) -> list[list[str]]:
+        """The pieces of each text; ``pieces`` then has the tokens of all, the new ones encoded together."""
+        cut = list(map(SPLIT.findall, texts))
+        if len(self.pieces) >= PIECES_KEPT:
+            self.pieces.clear()
+        self.encode_pieces(set().union(*cut).difference(self.pieces))
+        return cut
+
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        """The tokens of each whole text; the pieces new to all of them are encoded together."""
-        cut, known = list(map(SPLIT.findall, texts)), self.pieces
-        if len(known) >= PIECES_KEPT:
-            known.clear()
-        self.encode_pieces(set().union(*cut).difference(known))
-        for pieces in cut:
-            yield list(chain.from_iterable(map(known.__getitem__, pieces)))
+        """The tokens of each whole text."""
+        for pieces in self.cut(texts):
+            yield list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
     def decode(self, tokens: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, tokens))

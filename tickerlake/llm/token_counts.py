@@ -30,12 +30,12 @@ class CountTree:
 
     def __init__(self, text: str, vocabulary: Vocabulary):
         self.text, self.vocabulary = text, vocabulary
-        vocabulary.encode(text)  # fills the table of pieces
-        pieces = SPLIT.findall(text)
+        (pieces,) = vocabulary.cut([text])
         self.leaves = 1 << max(0, len(pieces) - 1).bit_length()
         self.sums = np.zeros((2 * self.leaves, 2), np.int64)
-        self.sums[self.leaves:self.leaves + len(pieces), 0] = list(map(len, pieces))
-        self.sums[self.leaves:self.leaves + len(pieces), 1] = [len(vocabulary.pieces[p]) for p in pieces]
+        self.sums[self.leaves:self.leaves + len(pieces), 0] = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        self.sums[self.leaves:self.leaves + len(pieces), 1] = np.fromiter(
+            map(len, map(vocabulary.pieces.__getitem__, pieces)), np.int64, len(pieces))
         size = self.leaves
         while size > 1:
             self.sums[size // 2:size] = self.sums[size:2 * size:2] + self.sums[size + 1:2 * size:2]
