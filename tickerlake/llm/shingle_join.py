@@ -128,14 +128,15 @@ def _index(shared: DataFrame, percent: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pandas().itertuples():
-                tokens = np.array([t["token"] for t in row.tokens], np.int64)
-                keys = signatures(row.n, np.array([t["common"] for t in row.tokens]), tokens, percent)
+                tokens = np.concatenate([row.rare, row.common]).astype(np.int64)
+                keys = signatures(row.n, np.arange(len(tokens)) >= len(row.rare), tokens, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), row.node)), pa.array(np.full(len(keys), row.n - len(tokens)))],
                                                  ["key", "node", "own"])
 
-    member = F.struct((F.col("texts") > RARE).alias("common"), "token")
-    return (shared.groupBy("node", "n").agg(F.collect_list(member).alias("tokens"))  # bounded by one text
-            .where((F.col("n") - F.size("tokens")) * percent <= (100 - percent) * F.col("n"))
+    common = F.col("texts") > RARE
+    return (shared.groupBy("node", "n").agg(F.collect_list(F.when(common, F.col("token"))).alias("common"),  # bounded by one text
+                                            F.collect_list(F.when(~common, F.col("token"))).alias("rare"))
+            .where((F.col("n") - F.size("common") - F.size("rare")) * percent <= (100 - percent) * F.col("n"))
             .mapInArrow(build, "key long, node long, own long"))
 
 
@@ -155,8 +156,9 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("hub", "node", "own", "n", "m")), pa.array(shared, pa.int64()), pa.array(bits, pa.binary())],
                                              ["hub", "node", "own", "n", "m", "shared", "bits"])
 
-    return (pairs.join(sets.select("node", "n", "tokens"), "node")
-            .join(sets.select(F.col("node").alias("hub"), F.col("n").alias("m"), F.col("tokens").alias("hub_tokens")), "hub")
+    hubs = (sets.select(F.col("node").alias("hub"), F.col("n").alias("m"), F.col("tokens").alias("hub_tokens"))
+            .join(pairs.select("hub"), "hub", "left_semi"))
+    return (pairs.join(sets.select("node", "n", "tokens"), "node").join(hubs, "hub")
             .select("hub", "node", "own", "n", "m", "tokens", "hub_tokens")
             .mapInArrow(overlap, "hub long, node long, own long, n long, m long, shared long, bits binary"))
 
@@ -201,20 +203,25 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     lists = kept(_sets(docs, size, percent), "lists")
-    nodes = lists.where(f"n >= {percent // (100 - percent)}").dropDuplicates(["node"])  # smaller sets are similar only if equal
+    # Smaller sets are similar only if equal.
+    nodes = kept(lists.where(f"n >= {percent // (100 - percent)}").select("node", "n", "tokens").dropDuplicates(["node"]), "nodes")
     # Of a similar pair, the text whose list ends first shares all of it but the few tokens that may differ.
     enough = 1 + F.floor(3 * F.ceil(F.col("n") * percent / 100) / 20)
     likely = (_shared_tokens(nodes).groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
     chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely")
-    sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None).where("node is not null").dropDuplicates(["node"]), "sets")
+    sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None).where("node is not null"), "sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():  # rows that repeat an id
+        sets = kept(sets.dropDuplicates(["node"]), "distinct-sets")
     index = kept(_index(_shared_tokens(sets), percent), "index")
     hubs = (index.groupBy("key").agg(F.min(F.struct("own", "node")).alias("best"), F.count("*").alias("members"))
             .where("members > 1").select("key", F.col("best.node").alias("hub")))
-    circles = kept(_compare(index.join(hubs, "key").select("hub", "node", "own").distinct(), sets), "circles")
+    # Written pairs have a known size, so that few of them are sent to the sets and not the sets to them.
+    members = kept(index.join(hubs, "key").select("hub", "node", "own").distinct(), "members")
+    circles = kept(_compare(members, sets), "circles")
     direct = circles.where(_similar(F.col("shared"), F.col("n"), F.col("m"), percent) & (F.col("hub") != F.col("node")))
     links = direct.select(F.col("hub").alias("src"), F.col("node").alias("dst"))
     labels = connected_components(links)
-    pairs = _leftover_pairs(circles, labels, percent).withColumn("own", F.lit(0).cast("long"))
+    pairs = kept(_leftover_pairs(circles, labels, percent).withColumn("own", F.lit(0).cast("long")), "pairs")
     more = kept(_compare(pairs, sets).where(_similar(F.col("shared"), F.col("n"), F.col("m"), percent))
                 .select(F.col("hub").alias("src"), F.col("node").alias("dst")), "more")
     # Components so far count as nodes joined by their own links.
