@@ -38,6 +38,7 @@ from tickerlake.session import run_dir
 
 RARE = 8  # a token in more texts than this is indexed in pairs
 BLOCK = 400  # members of a hub's circle compared at once
+BITS = 1 << 26  # size of the bit maps that drop rows before a join: 8 MB, whatever the data
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -140,6 +141,28 @@ def _index(shared: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(build, "key long, node long, own long"))
 
 
+def _marked(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Adds ``perhaps``: false only if the value is not among those of ``ids``, by a bit map of fixed size."""
+    place = F.pmod(F.xxhash64(F.col(column)), F.lit(BITS)) + 1
+    bits = (ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).repartition("part")
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    placed = rows.select("*", F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    held = F.expr("shiftright(int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) & 1 = 1")
+    return placed.join(F.broadcast(bits), "part", "left").select(*rows.columns, F.coalesce(held, F.lit(False)).alias("perhaps"))
+
+
+def _perhaps_in(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose value may be among those of ``ids``: keeps most others out of the shuffle of the join that decides."""
+    return _marked(rows, column, ids).where("perhaps").drop("perhaps")
+
+
+def _one_each(sets: DataFrame) -> DataFrame:
+    """``node, n, tokens`` of each distinct set; only sets that may have copies are shuffled."""
+    copied = sets.groupBy("node").count().where("count > 1")
+    marked = _marked(sets.select("node", "n", "tokens"), "node", copied)
+    return marked.where("not perhaps").unionByName(marked.where("perhaps").dropDuplicates(["node"])).drop("perhaps")
+
+
 def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n + m - overlap)
 
@@ -156,9 +179,9 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("hub", "node", "own", "n", "m")), pa.array(shared, pa.int64()), pa.array(bits, pa.binary())],
                                              ["hub", "node", "own", "n", "m", "shared", "bits"])
 
-    hubs = (sets.select(F.col("node").alias("hub"), F.col("n").alias("m"), F.col("tokens").alias("hub_tokens"))
-            .join(pairs.select("hub"), "hub", "left_semi"))
-    return (pairs.join(sets.select("node", "n", "tokens"), "node").join(hubs, "hub")
+    hubs = sets.select(F.col("node").alias("hub"), F.col("n").alias("m"), F.col("tokens").alias("hub_tokens"))
+    return (pairs.join(_perhaps_in(sets.select("node", "n", "tokens"), "node", pairs), "node")
+            .join(_perhaps_in(hubs, "hub", pairs), "hub")
             .select("hub", "node", "own", "n", "m", "tokens", "hub_tokens")
             .mapInArrow(overlap, "hub long, node long, own long, n long, m long, shared long, bits binary"))
 
@@ -204,14 +227,14 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
 
     lists = kept(_sets(docs, size, percent), "lists")
     # Smaller sets are similar only if equal.
-    nodes = kept(lists.where(f"n >= {percent // (100 - percent)}").select("node", "n", "tokens").dropDuplicates(["node"]), "nodes")
+    nodes = kept(_one_each(lists.where(f"n >= {percent // (100 - percent)}")), "nodes")
     # Of a similar pair, the text whose list ends first shares all of it but the few tokens that may differ.
     enough = 1 + F.floor(3 * F.ceil(F.col("n") * percent / 100) / 20)
     likely = (_shared_tokens(nodes).groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
-    chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely")
-    sets = kept(_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), size, None).where("node is not null"), "sets")
-    if not sets.groupBy("node").count().where("count > 1").isEmpty():  # rows that repeat an id
-        sets = kept(sets.dropDuplicates(["node"]), "distinct-sets")
+    chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely").select("doc_id")
+    texts = _perhaps_in(docs.select("doc_id", "text"), "doc_id", chosen)
+    sets = kept(_sets(texts.join(chosen.distinct(), "doc_id"), size, None).where("node is not null"), "sets")
+    sets = kept(_one_each(sets), "distinct-sets")  # rows may repeat an id
     index = kept(_index(_shared_tokens(sets), percent), "index")
     hubs = (index.groupBy("key").agg(F.min(F.struct("own", "node")).alias("best"), F.count("*").alias("members"))
             .where("members > 1").select("key", F.col("best.node").alias("hub")))
