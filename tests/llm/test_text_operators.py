@@ -173,6 +173,23 @@ def test_passages_with_edits_are_found(spark, odd, empty):
     assert decontaminate.find_passages(empty, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [6, 7, 9, 10, 12, 14, 15])
+def test_short_passages_with_edits_are_all_found(size):
+    draw = random.Random(size)
+    def some(count):
+        return [f"w{draw.randint(0, 3000)}" for _ in range(count)]
+    items, docs = [some(size) for _ in range(60)], []
+    for item in items:
+        words = list(item)
+        for _ in range(size // 5):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = some(draw.randint(0, 1))
+        docs.append(" ".join(some(20) + words + some(20)))
+    index = decontaminate.Items(list(range(60)), [" ".join(item) for item in items])
+    found = {(text, item) for text, item, *_ in index.find(*decontaminate.word_hashes(pa.array(docs)))}
+    assert found == {(i, i) for i in range(60)}
+
+
 @pytest.mark.parametrize("module, model, column", [(toxicity, toxicity.ToxicityModel, "toxic"), (quality, quality.QualityModel, "quality")])
 def test_scorers_learn_and_take_odd_rows(odd, empty, module, model, column):
     draw = random.Random(9)
