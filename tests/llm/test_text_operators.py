@@ -190,6 +190,16 @@ def test_short_passages_with_edits_are_all_found(size):
     assert found == {(i, i) for i in range(60)}
 
 
+def test_passages_cut_at_both_ends_are_found_between_any_neighbours():
+    draw = random.Random(3)
+    items = [[f"w{draw.randint(0, 3000)}" for _ in range(30)] for _ in range(40)]
+    index = decontaminate.Items(list(range(40)), [" ".join(item) for item in items])
+    cut = [" ".join(item[3:-3]) for item in items]
+    alone = {i for i in range(40) for _ in index.find(*decontaminate.word_hashes(pa.array([cut[i]])))}
+    together = {(text, item) for text, item, *_ in index.find(*decontaminate.word_hashes(pa.array(cut)))}
+    assert together == {(i, i) for i in alone} and len(alone) >= 38
+
+
 @pytest.mark.parametrize("module, model, column", [(toxicity, toxicity.ToxicityModel, "toxic"), (quality, quality.QualityModel, "quality")])
 def test_scorers_learn_and_take_odd_rows(odd, empty, module, model, column):
     draw = random.Random(9)

@@ -159,14 +159,16 @@ class Items:
             found = np.array(found)
             self.runs[size] = Index([np.concatenate([run_keys(self.words[k][a:a + size], size) for k, a in found])]), found
 
-    def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, first word)`` pairs at which a walk agrees."""
-        found = [np.empty((0, 2), np.int64)]
-        for key, _, copy in sample_keys(words) if len(self.places) else ():
+    def _candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Distinct ``(item, first word, text)`` at which a walk agrees that begins or ends in the text."""
+        found = [np.empty((0, 3), np.int64)]
+        for key, last, copy in sample_keys(words) if len(self.places) else ():
             at, entry = self.walks.pairs(key)
             near = sum(self.copies[entry, step] == written[at] for step, written in enumerate(copy)) >= NEAR
             item, offset = self.places[entry[near]].T
-            found.append(np.stack([item, at[near] - offset], axis=1))
+            at = at[near]
+            for word in (at, np.minimum(last[at], len(words) - 1)):
+                found.append(np.stack([item, at - offset, np.searchsorted(starts, word, "right") - 1], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def _short_matches(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -199,21 +201,19 @@ class Items:
     def find(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text, item, first word in the text, edits, item's words)`` of each text's best match with each item."""
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for k, begin in self._candidates(words):
+        for k, begin, text in self._candidates(words, starts).tolist():
             item = self.words[k]
             allowed = allowed_edits(len(item))
-            # The agreeing words lie inside the window, whatever text the nominal begin falls in.
-            for text in {int(np.searchsorted(starts, min(max(0, begin + d), len(words) - 1), "right")) - 1 for d in (0, len(item) - 1)}:
-                known = best.get((text, k))
-                if known and (known[0] == 0 or abs(known[1] - begin) <= allowed):
-                    continue
-                a, b = max(starts[text], begin - allowed), min(starts[text + 1], begin + len(item) + allowed)
-                window = words[a:b]
-                if np.isin(item, window).sum() < len(item) - allowed:
-                    continue
-                edits = int(edit_distance(item, window))
-                if edits <= allowed and (known is None or edits < known[0]):
-                    best[text, k] = edits, max(begin, starts[text])
+            known = best.get((text, k))
+            if known and (known[0] == 0 or abs(known[1] - begin) <= allowed):
+                continue
+            a, b = max(starts[text], begin - allowed), min(starts[text + 1], begin + len(item) + allowed)
+            window = words[a:b]
+            if np.isin(item, window).sum() < len(item) - allowed:
+                continue
+            edits = int(edit_distance(item, window))
+            if edits <= allowed and (known is None or edits < known[0]):
+                best[text, k] = edits, max(begin, starts[text])
         for text, k, begin, edits in self._short_matches(words, starts).tolist():
             best[text, k] = edits, begin
         for (text, k), (edits, begin) in sorted(best.items()):
