@@ -126,6 +126,13 @@ def test_languages(spark, odd, empty):
     assert language_id.identify(empty, language_id.train_model(empty)).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    phrases = {"en": "the house and the garden of this town", "de": "das haus und der garten in dieser stadt"}
+    rows = [(i, phrases["de" if i % 1000 == 3 else "en"], "de" if i % 1000 == 3 else "en") for i in range(10_000)]
+    model = language_id.train_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=60)
+    assert model.predict(pa.array(["die stadt und das haus", "the town and this house"]))[0] == ["de", "en"]
+
+
 def _components(rows, size, percent):
     sets = []
     for _, text in rows:

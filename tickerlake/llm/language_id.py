@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.samples import remainder, spread_sample
+from tickerlake.llm.samples import even_sample, remainder
 from tickerlake.llm.words import Words, blocks, char_grams
 
 UNKNOWN = "und"
@@ -149,9 +149,12 @@ class LanguageModel:
 
 
 def train_model(docs: DataFrame, parts: int = 3, held_out: int = 1, most: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from about ``most`` documents with a known language, none from the held-out part."""
+    """Learn from about ``most`` documents with a known language, none from the held-out part.
+
+    Every language has an even share of them, so that rare ones are learned too.
+    """
     known = docs.where(F.col("lang").isNotNull() & (remainder(F.col("doc_id"), parts) != held_out)).select("doc_id", "text", "lang")
-    sample = spread_sample(known, most).toPandas().dropna().sort_values(["doc_id", "lang", "text"])
+    sample = even_sample(known, "lang", most).toPandas().dropna().sort_values(["doc_id", "lang", "text"])
     model = LanguageModel(sorted(set(sample["lang"])))
     if model.labels:
         model.train(list(sample["text"]), list(sample["lang"]))

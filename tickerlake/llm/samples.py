@@ -17,6 +17,18 @@ def spread_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def even_sample(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """About ``most`` rows at most, shared evenly by the values of ``column``; what rare values leave over goes to the others."""
+    chosen, left = F.lit(False), most
+    counts = rows.groupBy(column).count().where(F.col(column).isNotNull()).orderBy("count", column).collect()
+    for k, (value, count) in enumerate(counts):
+        bound = min(count, left / (len(counts) - k))
+        left -= bound
+        place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(7)), 2)
+        chosen = chosen | ((F.col(column) == value) & (place < int(bound / count * 2**62)))
+    return rows.where(chosen)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, parts: int, held_out: int, most: int) -> DataFrame:
     """``doc_id, text, label`` of about ``most`` labelled documents outside the held-out part.
 
