@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_pairs, decontaminate, exact_dedup, language_id, quality, secret_scan, shingle_join, token_counts, toxicity, url_filter
+from tickerlake.llm import (byte_pairs, decontaminate, exact_dedup, language_id, pair_index, quality, secret_scan, shingle_join, spelling,
+                            token_counts, toxicity, url_filter)
 from tickerlake.llm.samples import remainder
 from tickerlake.sources.tables import table_path
 
@@ -78,3 +79,32 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for quality; a fifth of the documents is held out of training."""
     docs = _table(spark, root, "documents")
     return _scored(toxicity.score_texts(docs, quality.train_model(docs, _table(spark, root, "labels"))), 0.3)
+
+
+def word_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the word-end vocabulary, decode the tokens again, and give digests of both."""
+    model = pair_index.read_model()
+    decoded = pair_index.decode_documents(pair_index.encode_documents(_table(spark, root, "documents"), model), model)
+
+    def little_endian(token: Column) -> Column:
+        """A token's four bytes in hexadecimal, the lowest first."""
+        return F.lpad(F.hex(sum(F.shiftleft(F.shiftright(token, 8 * k).bitwiseAND(255).cast("long"), 24 - 8 * k)
+                                for k in range(4))), 8, "0")
+
+    ids = F.unhex(F.array_join(F.transform("tokens", little_endian), ""))
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Group the corpus's words of seven letters and more with their spelling variants.
+
+    Real slips are rare in clean text, so one word in 31, chosen by a checksum of the
+    document's id and the word, loses a letter first.
+    """
+    runs = spelling.letter_runs(_table(spark, root, "documents"))
+    check = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("run")).cast("binary"))
+    cut = (F.col("check") % F.char_length("run")).cast("int")
+    kept = F.when(F.col("check") % 31 != 0, F.col("run")).otherwise(
+        F.concat(F.col("run").substr(F.lit(1), cut), F.col("run").substr(cut + 2, F.char_length("run"))))
+    return spelling.variant_groups(spelling.count_words(runs.withColumn("check", check).select(kept.alias("word"))))
