@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import (byte_pairs, decontaminate, exact_dedup, language_id, pair_index, quality, secret_scan, shingle_join, spelling,
-                            token_counts, toxicity, url_filter)
+from tickerlake.llm import (alignment, byte_pairs, decontaminate, exact_dedup, language_id, pair_index, quality, secret_scan,
+                            shingle_join, spelling, token_counts, toxicity, url_filter)
 from tickerlake.llm.samples import remainder
+from tickerlake.session import run_dir
 from tickerlake.sources.tables import table_path
 
 
@@ -96,6 +97,17 @@ def word_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two vocabularies in every document, and rate its links by the corpus's counts."""
+    table = f"{run_dir(spark, 'alignment')}/aligned"
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    (alignment.align_documents(_table(spark, root, "documents"), alignment.read_models())
+     .withColumn("groups_sha256", groups).drop("groups").write.parquet(table))
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    return (alignment.link_totals(spark.read.parquet(table), [*counts, "n_shared", "groups_sha256"])
+            .select(*counts, "n_best", "count_sum", "groups_sha256", "n_shared"))
+
+
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Group the corpus's words of seven letters and more with their spelling variants.
 
