@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 # The split pattern of the byte-level vocabularies.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-PIECES_KEPT = 500_000
+# What a Python worker keeps for its next texts: pieces in use, prefix ends and pairs of tokens.
+PIECES_KEPT = 150_000
+ENDS_KEPT = 200_000
+PAIRS_KEPT = 400_000
 
 
 class _Sizes(dict):
@@ -45,7 +48,7 @@ class _Sizes(dict):
 
     def __missing__(self, end: bytes) -> tuple[int, ...]:
         sizes = {k for k in range(1, len(end) + 1) if end[-k:] in self.ids} | self.longer.get(end, set())
-        if len(self) >= PIECES_KEPT:
+        if len(self) >= ENDS_KEPT:
             self.clear()
         self[end] = found = tuple(sorted(sizes, reverse=True))
         return found
@@ -62,6 +65,7 @@ class Vocabulary:
         self.parts: dict[int, tuple[int, int]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, data: bytes, least: int = 1) -> list[int]:
         """Plain BPE: join the neighbours of least rank until none can be joined or ``least`` parts are left."""
@@ -98,7 +102,7 @@ class Vocabulary:
                 due, left = left, self._parts(left)[1]
             else:
                 due, right = right + 1, self._parts(right)[0]
-        if len(self.pairs) >= 4 * PIECES_KEPT:
+        if len(self.pairs) >= PAIRS_KEPT:
             self.pairs.clear()
         self.pairs[pair] = known
         return known
@@ -144,11 +148,17 @@ class Vocabulary:
         return next(self.encode_all([text]))
 
     def cut(self, texts: list[str]) -> list[list[str]]:
-        """The pieces of each text; ``pieces`` then has the tokens of all, the new ones encoded together."""
+        """The pieces of each text; ``pieces`` then has the tokens of all, the new ones encoded together.
+
+        A full store becomes the older one, from which only pieces that occur again are taken over.
+        """
         cut = list(map(SPLIT.findall, texts))
         if len(self.pieces) >= PIECES_KEPT:
-            self.pieces.clear()
-        self.encode_pieces(set().union(*cut).difference(self.pieces))
+            self.pieces, self.older = {}, self.pieces
+        new = set().union(*cut).difference(self.pieces)
+        known = new.intersection(self.older)
+        self.pieces.update((piece, self.older[piece]) for piece in known)
+        self.encode_pieces(new - known)
         return cut
 
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
@@ -156,6 +166,11 @@ class Vocabulary:
         for pieces in self.cut(texts):
             yield list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
+    def rest(self) -> None:
+        """Give back the memory of known pieces between tasks, since other jobs run in the same Python worker."""
+        self.pieces, self.older = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def decode(self, tokens: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, tokens))
 
@@ -216,6 +231,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
                 texts = part["text"].fill_null("").to_pylist()
                 rows = [np.array(tokens, np.int32) for tokens in vocabulary.encode_all(texts)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(rows)], ["doc_id", "tokens"])
+        vocabulary.rest()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, tokens array<int>")
 

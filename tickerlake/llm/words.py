@@ -21,6 +21,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # the Python worker stays for other tasks
 
 
 class Words:
