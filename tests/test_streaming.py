@@ -98,3 +98,50 @@ def test_replayed_news_batches_change_nothing(spark):
         write(batch)
     got = stream_jobs.read_dim_news(spark, dim, merge_every=2).collect()
     assert sorted((r.url, r.title) for r in got) == [("a", "t3"), ("b", "t3"), ("c", "t2"), ("d", "t4")]
+
+
+STREAMING = os.path.join(os.path.dirname(stream_jobs.__file__))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_news_windows_match_reference_sql(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    assert_same(stream_jobs.late_news_windows(spark, data_dir), read_sql("late_news_windows", STREAMING), data_dir)
+
+
+def test_news_windows_survive_a_stop_and_any_split(spark, data_root, tmp_path):
+    """A batch that failed after its first write runs again; order and batches of the rows change nothing."""
+    data_dir = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(data_dir, "news_data.parquet"))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+
+    def run():
+        stream = stream_jobs.read_stream(spark, landing, schemas.NEWS_DATA, max_files_per_trigger=1)
+        stream_jobs.start_news_windows(stream, out, checkpoint).awaitTermination()
+
+    parts = [table.slice(900), table.slice(100, 800), table.slice(0, 100)]
+    pq.write_table(parts[0], f"{landing}/part-0.parquet")
+    run()
+    pq.write_table(parts[1], f"{landing}/part-1.parquet")
+    replace, calls = tables.replace, []
+
+    def stop_at_second(df, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        replace(df, path)
+
+    tables.replace = stop_at_second
+    try:
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    finally:
+        tables.replace = replace
+    pq.write_table(parts[2], f"{landing}/part-2.parquet")
+    run()
+    run()
+    assert_same(stream_jobs.read_news_windows(spark, out), read_sql("late_news_windows", STREAMING), data_dir)
+    kept_back = spark.read.parquet(f"{out}/quarantine").groupBy("reason").count().collect()
+    undated = sum(d is None for d in table["time_published"].to_pylist())
+    assert dict(map(tuple, kept_back)).get("undated", 0) == undated

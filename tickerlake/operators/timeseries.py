@@ -98,6 +98,45 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
         F.col("w.date").alias("trough_date"))
 
 
+def concurrent_drawdowns(bars: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per sector, the most symbols below their greatest close so far on one calendar day, and when.
+
+    Each bar that changes a symbol's state adds or takes one from its sector's count; so does
+    the day after its last bar.  Changes are summed by day first, so that the running count
+    of a sector goes over calendar days at most.  ``sectors`` has one row per symbol.
+    """
+    upto = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = (F.col("close") < F.max("close").over(upto)).cast("int")
+    states = bars.where(F.col("close").isNotNull()).select("symbol", "date", below.alias("below"))
+    before, last = F.lag("below", 1, 0).over(_by_symbol()), F.lead("date").over(_by_symbol()).isNull()
+    changes = states.select("symbol", "date", "below", (F.col("below") - before).alias("change"), last.alias("last"))
+    ends = changes.where("last").select("symbol", F.date_add("date", 1).alias("date"), (-F.col("below")).alias("change"))
+    in_sector = (changes.select("symbol", "date", "change").unionByName(ends)
+                 .join(sectors.where(F.col("sector").isNotNull()).select("symbol", "sector"), "symbol"))
+    by_day = Window.partitionBy("sector").orderBy("date")
+    counted = (in_sector.groupBy("sector", "date").agg(F.sum("change").alias("change"))
+               .select("sector", "date", F.sum("change").over(by_day).alias("below"),
+                       F.datediff(F.lead("date").over(by_day), "date").alias("days")))
+    most = (counted.groupBy("sector", "below").agg(F.min("date").alias("first_day"), F.sum("days").alias("days"))
+            .groupBy("sector").agg(F.max(F.struct("below", "first_day", "days")).alias("m")))
+    some = F.col("m.below") > 0
+    return (in_sector.groupBy("sector").agg(F.countDistinct("symbol").alias("symbols")).join(most, "sector")
+            .select("sector", "symbols", F.col("m.below").alias("most_below"), F.when(some, F.col("m.first_day")).alias("first_day"),
+                    F.when(some, F.col("m.days")).otherwise(0).alias("days")))
+
+
+def activity_cube(bars: DataFrame) -> DataFrame:
+    """Bars, volume and mean return by every subset of ``sector, exchange, month``, from one scan.
+
+    ``by_*`` tell a subtotal from a group whose value is unknown.
+    """
+    keys = ["sector", "exchange", "month"]
+    totals = [F.sum(c).alias(c) for c in ("bars", "volume", "ret", "rets")]
+    finest = bars.groupBy(*keys).agg(F.count("*").alias("bars"), F.sum("volume").alias("volume"), F.sum("ret").alias("ret"), F.count("ret").alias("rets"))
+    return (finest.cube(*keys).agg(*[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *totals)
+            .select(*[f"by_{key}" for key in keys], *keys, "bars", "volume", F.try_divide("ret", "rets").alias("avg_return")))
+
+
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """Monday-to-Sunday resampling: first open, greatest high, least low, last close, summed volume."""
     week = F.to_date(F.date_trunc("week", F.col("date")))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.ratings import register_rating_functions
-from tickerlake.operators import asof, company, dedup, graph, indicators, news, quality, sentiment_model, sketches, staging
+from tickerlake.operators import (asof, centrality, company, dedup, graph, indicators, news, patterns, quality, sentiment_model, similar,
+                                  sketches, staging)
 from tickerlake.operators import bars as bars_op
 from tickerlake.operators import timeseries as ts
-from tickerlake.plans import dims, fact, ingest, published
+from tickerlake.plans import dims, fact, ingest, published, stored
 from tickerlake.session import run_dir
 from tickerlake.sources import landed as landed_src
 from tickerlake.sources import tables
@@ -243,6 +244,43 @@ def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
     return ts.momentum_groups(_bars(spark, root))
 
 
+def volatility_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's returns cut into calm and nervous spans."""
+    return patterns.volatility_regimes(ts.daily_returns(_bars(spark, root)))
+
+
+def price_pattern_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Declines of three bars and more, with the bar that made up for each."""
+    return patterns.decline_recoveries(_bars(spark, root))
+
+
+def similar_price_histories(spark: SparkSession, root: str) -> DataFrame:
+    """For each symbol, the five others whose latest 60 returns have the most similar shape."""
+    return similar.most_similar(similar.standard_series(ts.daily_returns(_bars(spark, root))))
+
+
+def concurrent_drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector, the most symbols that stood below their peak on one day."""
+    return ts.concurrent_drawdowns(_bars(spark, root), latest_company_profile(spark, root))
+
+
+def market_activity_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Trading by sector, exchange and month, with all subtotals; each bar in its company's sector of that day."""
+    bars = ts.with_returns(_bars(spark, root).select("symbol", "date", "close", "volume"))
+    snapshots = _snapshots(spark, root).where(F.col("date").isNotNull()).select("symbol", "date", "sector", "exchange")
+    placed = asof.asof_join(bars, snapshots, "symbol", "date", "date", ["sector", "exchange"], "snapshot_date")
+    return ts.activity_cube(placed.withColumn("month", F.trunc("date", "month")))
+
+
+def refresh_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Store the moving averages of the prior fact table, merge both feeds into its rows, and refresh what changed."""
+    path = tables.table_path(run_dir(spark, "averages"), "moving_averages")
+    prior, before = _t(spark, root, "fact_stocks_prior"), _bars(spark, root)
+    stored.store_averages(before, path)
+    after = bars_op.daily_bars(fact.upsert_rows(prior, fact.settle_keys(fact_source_tagged(spark, root))))
+    return stored.refresh_averages(before, after, path)
+
+
 def fact_with_company_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each bar with the latest company snapshot dated on or before it."""
     bars = _bars(spark, root).select("symbol", "date", "close")
@@ -338,6 +376,19 @@ def news_co_mention_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.components(nodes, graph.co_mention_edges(rows))
 
 
+def co_mention_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How central each symbol is in articles that mention several."""
+    return centrality.co_mention_rank(_t(spark, root, "news_data"))
+
+
+def distinct_articles_any_range(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Distinct articles in ranges of load dates, by default every day, month and year and the whole span."""
+    path = tables.table_path(run_dir(spark, "articles"), "article_sketches")
+    stored.store_article_sketches(_t(spark, root, "news_data"), path)
+    sketched = spark.read.parquet(path)
+    return stored.articles_in_ranges(sketched, stored.calendar_ranges(sketched) if ranges is None else ranges)
+
+
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_model.classify(_articles(spark, root))
 

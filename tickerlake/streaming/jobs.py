@@ -98,6 +98,41 @@ def read_dim_news(spark: SparkSession, dim_path: str, merge_every: int = MERGE_E
     return stg_news(_stored_news(spark, dim_path, merge_every)).select(*schemas.DIM_NEWS.fieldNames())
 
 
+# --- articles per source and day -----------------------------------------------------------
+
+def write_article_batch(batch: DataFrame, batch_id: int, path: str, max_delay: int) -> None:
+    """Store a batch's distinct articles, and quarantine rows loaded too late or without a publication date.
+
+    Both go to folders named by the batch, so a replayed batch writes the same folders again.
+    """
+    late = F.date_diff("date", "time_published") > max_delay
+    reason = F.when(F.col("time_published").isNull(), "undated").when(late, "late")
+    judged = batch.select(*schemas.NEWS_DATA.fieldNames(), reason.alias("reason")).persist()
+    tables.replace(judged.where("reason is null").select("source", "time_published", "url").distinct(), f"{path}/articles/batch={batch_id}")
+    tables.replace(judged.where("reason is not null"), f"{path}/quarantine/batch={batch_id}")
+    judged.unpersist()
+
+
+def start_news_windows(news_stream: DataFrame, path: str, checkpoint: str, max_delay: int = 7, available_now: bool = True) -> StreamingQuery:
+    """Count articles by source and publication day as news arrives; read the counts with ``read_news_windows``.
+
+    A row is late if it was loaded more than ``max_delay`` days after publication.  Its own two
+    dates decide, so the counts don't depend on the order or the batches in which rows arrive.
+    """
+    writer = (news_stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: write_article_batch(df, batch_id, path.rstrip("/"), max_delay)))
+    return _trigger(writer, available_now).start()
+
+
+def read_news_windows(spark: SparkSession, path: str) -> DataFrame:
+    """``source, time_published, articles, late_rows`` over all batches so far; an article counts once however often it came."""
+    articles = spark.read.parquet(f"{path.rstrip('/')}/articles").select("source", "time_published", "url").distinct()
+    late = spark.read.parquet(f"{path.rstrip('/')}/quarantine").where("reason = 'late'")
+    both = (articles.select("source", "time_published", F.lit(1).alias("articles"), F.lit(0).alias("late_rows"))
+            .unionByName(late.select("source", "time_published", F.lit(0).alias("articles"), F.lit(1).alias("late_rows"))))
+    return both.groupBy("source", "time_published").agg(F.sum("articles").alias("articles"), F.sum("late_rows").alias("late_rows"))
+
+
 # --- fact table -----------------------------------------------------------------------------
 
 def bar_stream(historical_stream: DataFrame, daily_stream: DataFrame) -> DataFrame:
@@ -153,3 +188,11 @@ def stream_dim_news_latest(spark: SparkSession, root: str) -> DataFrame:
     _await(start_dim_news(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
                           dim, f"{work}/_checkpoints/dim_news"))
     return read_dim_news(spark, dim)
+
+
+def late_news_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Articles and late rows by source and publication day, from ``news_data`` read as a stream."""
+    work = run_dir(spark, "stream_news_windows")
+    _await(start_news_windows(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
+                              f"{work}/windows", f"{work}/_checkpoints/windows"))
+    return read_news_windows(spark, f"{work}/windows")
