@@ -155,6 +155,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     newer = best_copies(keyed.where((F.col("doc_id") > middle) | F.col("doc_id").isNull()))
     look_up(newer, index, shards).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    return keyed.join(groups.drop("points"), "digest").select(
-        "doc_id", "keep_id", F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("points") == F.col("most"))  # an id may stand for several texts
+    return keyed.join(groups.withColumnRenamed("points", "most"), "digest").select(
+        "doc_id", "keep_id", F.col("copies").alias("group_size"), stays.alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -10,7 +10,7 @@ chains are spliced from texts of two languages, so that switches occur in them.
 
 A text that is null or has no letter gets ``und`` and the score 0.  Words without
 a letter carry no evidence of their own.  Ties go to the first language by name.
-Chains are cut every ``CHAIN`` words; all words of all chains count.
+Each text is one chain: it is worked on in parts of ``CHAIN`` words, and messages pass from part to part both ways.
 """
 
 from __future__ import annotations
@@ -31,24 +31,29 @@ UNKNOWN = "und"
 CHAIN = 48
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
-SAMPLE_DOCS = 3000  # training rows, and the words of them that training takes
-SAMPLE_WORDS = 400_000
+SAMPLE_DOCS = 1000  # training rows, of which all words count
 LEXICON = 300  # most frequent words per language
 
 
-def forward_backward(scores: np.ndarray, moves: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities ``(chains, words, labels)`` and expected moves, for chains padded at their end."""
+def forward_backward(scores: np.ndarray, moves: np.ndarray, mask: np.ndarray, enter: np.ndarray | float = 1.0,
+                     leave: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities ``(chains, words, labels)`` and expected moves, for chains padded at their end.
+
+    ``enter`` and ``leave`` are the messages from the words before and after each chain.
+    """
     chains, length, labels = scores.shape
     heat = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(moves - moves.max())
-    ahead, back = np.empty_like(heat), np.ones_like(heat)
-    ahead[:, 0] = heat[:, 0] / heat[:, 0].sum(axis=1, keepdims=True)
+    ahead, back = np.empty_like(heat), np.empty_like(heat)
+    ahead[:, 0] = heat[:, 0] * enter
+    ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
+    back[:, -1] = leave
     for t in range(1, length):
         now = (ahead[:, t - 1] @ step) * heat[:, t]
         ahead[:, t] = now / now.sum(axis=1, keepdims=True)
     for t in range(length - 2, -1, -1):
         now = (back[:, t + 1] * heat[:, t + 1]) @ step.T
-        back[:, t] = np.where(mask[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
+        back[:, t] = np.where(mask[:, t + 1, None], now / now.sum(axis=1, keepdims=True), leave)
     each = ahead * back
     each /= each.sum(axis=2, keepdims=True)
     pairs = ahead[:, :-1, :, None] * step * (heat * back)[:, 1:, None, :] if length > 1 else np.zeros((chains, 0, labels, labels))
@@ -56,6 +61,35 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray, mask: np.ndarray) ->
     return each * mask[:, :, None], pairs.sum(axis=(0, 1))
 
 
+def passing(scores: np.ndarray, moves: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """``(chains, labels, labels)``: how a message is changed by going through each chain."""
+    heat, step = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(moves - moves.max())
+    through = np.eye(scores.shape[2], dtype=scores.dtype) * heat[:, :1]
+    for t in range(1, scores.shape[1]):
+        now = (through @ step) * heat[:, t, None]
+        through = np.where(mask[:, t, None, None], now / now.sum(axis=(1, 2), keepdims=True), through)
+    return through
+
+
+def border_messages(through: np.ndarray, moves: np.ndarray, place: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each part of a text hears from the parts before and after it.
+
+    Parts stand in order; ``place`` numbers them within their text and ``last`` marks each text's last one.
+    """
+    step = np.exp(moves - moves.max()).astype(through.dtype)
+    enter, leave = np.ones(through.shape[:2], through.dtype), np.ones(through.shape[:2], through.dtype)
+    order = np.argsort(place, kind="stable")
+    levels = np.split(order, np.cumsum(np.bincount(place))[:-1])
+    for parts in levels[1:]:
+        now = (enter[parts - 1][:, None] @ through[parts - 1])[:, 0] @ step
+        enter[parts] = now / now.sum(axis=1, keepdims=True)
+    for parts in reversed(levels):
+        parts = parts[~last[parts]]
+        now = (through[parts + 1] @ leave[parts + 1][:, :, None])[:, :, 0] @ step.T
+        leave[parts] = now / now.sum(axis=1, keepdims=True)
+    return enter, leave
+
+
 class LanguageModel:
     """The field's weights; small enough to send to every task."""
 
@@ -91,7 +125,6 @@ class LanguageModel:
         self.lexicon_weights = np.zeros((len(self.lexicon) + 1, len(self.labels)), np.float32)
         half = CHAIN // 2
         pieces = [(a, min(a + half, e), label[i]) for i, (s, e) in enumerate(zip(words.offsets, words.offsets[1:])) for a in range(s, e, half)]
-        pieces = [pieces[i] for i in random.permutation(len(pieces))[:SAMPLE_WORDS // half]]
         features = self._features(words.distinct)
         rows, buckets, known, scale = features
         seen = [np.full_like(w, 1e-6, np.float64) for w in (self.weights, self.lexicon_weights, self.moves)]
@@ -133,15 +166,24 @@ class LanguageModel:
         features = self._features(words.distinct)
         scores, letters = self.word_scores(features), features[3] > 0
         shares = np.zeros((len(words), len(self.labels)))
-        cuts = [(i, a, min(a + CHAIN, e)) for i, (s, e) in enumerate(zip(words.offsets, words.offsets[1:])) for a in range(s, e, CHAIN)]
-        for part in (cuts[i:i + 4096] for i in range(0, len(cuts), 4096)):
-            text, first, end = np.array(part).T
-            at = first[:, None] + np.arange(int((end - first).max()))
-            mask = at < end[:, None]
-            codes = words.codes[np.minimum(at, len(words.codes) - 1)]
-            each, _ = forward_backward(np.where(mask[:, :, None], scores[codes], 0), self.moves.astype(np.float32), mask)
-            by_chain = (each * letters[codes][:, :, None]).sum(axis=1)
-            np.add.at(shares, text, by_chain)
+        cuts = np.array([(i, a, min(a + CHAIN, e), (a - s) // CHAIN, a + CHAIN >= e) for i, (s, e) in
+                         enumerate(zip(words.offsets, words.offsets[1:])) for a in range(s, e, CHAIN)], np.int64).reshape(-1, 5)
+        moves, through = self.moves.astype(np.float32), np.empty((len(cuts), len(self.labels), len(self.labels)), np.float32)
+
+        def parts():
+            for start in range(0, len(cuts), 4096):
+                first, end = cuts[start:start + 4096, 1], cuts[start:start + 4096, 2]
+                at = first[:, None] + np.arange(int((end - first).max()))
+                mask = at < end[:, None]
+                codes = words.codes[np.minimum(at, len(words.codes) - 1)]
+                yield slice(start, start + 4096), codes, np.where(mask[:, :, None], scores[codes], 0), mask
+
+        for part, _, heat, mask in parts():
+            through[part] = passing(heat, moves, mask)
+        enter, leave = border_messages(through, moves, cuts[:, 3], cuts[:, 4] == 1) if len(cuts) else (through, through)
+        for part, codes, heat, mask in parts():
+            each, _ = forward_backward(heat, moves, mask, enter[part], leave[part])
+            np.add.at(shares, cuts[part, 0], (each * letters[codes][:, :, None]).sum(axis=1))
         total = shares.sum(axis=1)
         best = shares.argmax(axis=1)
         score = np.where(total > 0, shares[np.arange(len(best)), best] / np.maximum(total, 1e-9), 0.0) if len(best) else total
@@ -161,16 +203,15 @@ def train_model(docs: DataFrame, parts: int = 3, held_out: int = 1, most: int =
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """``doc_id``, or the columns named in ``keep``, with ``lang_pred`` and ``score`` of every whole text."""
+def identify(docs: DataFrame, model: LanguageModel, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep`` with ``lang_pred`` and ``score`` of every whole text; a struct carries several columns along."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as BUCKETS and LEXICON allow
-    kept = keep or ["doc_id"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "_text"):
             langs, scores = shared.value.predict(block["_text"]) if shared.value.labels else ([UNKNOWN] * len(block), np.zeros(len(block)))
-            yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             [*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([block[keep], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                             [keep, "lang_pred", "score"])
 
-    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.select(*kept, F.col("text").alias("_text")).mapInArrow(predict, schema)
+    schema = T.StructType([docs.schema[keep], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.select(keep, F.col("text").alias("_text")).mapInArrow(predict, schema)

@@ -19,26 +19,25 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.spans import match_spans
+from tickerlake.llm.spans import blanked, let, match_spans
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# An equals sign parts a name from its value, or fills up the end of a value.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+LEAST_VALUE = 12
 
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character classes, tested in order, and the least entropy in bits of a suspicious window.
 CLASSES = ((r"\A[0-9A-F]+\z", 3.0), (r"\A[A-Z0-9]+\z", 3.5), (r"\A[a-z0-9]+\z", 3.5), (r"\A.*\z", 3.8))
-# Harmless strings: those without a digit or without a letter, words joined by marks (with numbers), UUIDs, placeholders.
-ALLOWED = (r"\A[^0-9]*\z", r"\A[^A-Za-z]*\z", r"\A[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*\z",
-           r"\A[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\z", r"(?i)example|placeholder|x{6}|0{8}|12345678")
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+# Harmless strings: those without a digit or without a letter, UUIDs, placeholders.
+ALLOWED = (r"\A[^0-9]*\z", r"\A[^A-Za-z]*\z", r"\A[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\z",
+           r"(?i)example|placeholder|x{6}|0{8}|12345678")
+# Two characters in a row that words and numbers joined by marks never have; other strings are harmless too.
+MIXED = r"[a-z][A-Z0-9]|[0-9][A-Za-z]|[A-Z][0-9]|[A-Z]{2}[a-z]"
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -61,14 +60,14 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["best"])
 
-    return _let(F.transform(F.split(text, ""), lambda c: F.element_at(position, c)), slide)
+    return let(F.transform(F.split(text, ""), lambda c: F.element_at(position, c)), slide)
 
 
 def _suspicious(text: Column) -> Column:
     threshold = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         threshold = F.when(text.rlike(pattern), bits).otherwise(threshold)
-    allowed = F.lit(False)
+    allowed = ~text.rlike(MIXED)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
     return F.when(allowed, False).otherwise(window_entropy(text) >= threshold)
@@ -90,14 +89,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:int,end:int,part:string>>")
     spans = lambda pattern, may, group=0: F.when(may, match_spans(text, pattern, group)).otherwise(none)
     shapes = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id",
-        F.filter(spans(ASSIGN, text.contains("=") | text.contains(":"), 1), lambda s: F.char_length(s["part"]) >= 12).alias("assign"),
+        "doc_id", "text",
+        F.filter(spans(ASSIGN, text.contains("=") | text.contains(":"), 1), lambda s: F.char_length(s["part"]) >= LEAST_VALUE).alias("assign"),
         spans(ACCESS, text.contains("AKIA")).alias("access"),
-        spans(HEX, text.rlike(HEX)).alias("hex"),
-        spans(CANDIDATE, text.rlike(CANDIDATE)).alias("candidates"))
-    base = shapes.select("doc_id", "candidates", F.array_sort(F.concat(*[_labelled(F.col(k), i) for i, k in enumerate(KINDS[:3])])).alias("base"))
-    others = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & _suspicious(c["part"]))
-    return base.select("doc_id", F.array_sort(F.concat("base", _labelled(others, 3))).alias("found"))
+        spans(HEX, text.rlike(HEX)).alias("hex"))
+    rest = shapes
+    for name, pattern, group, least in (("assign", ASSIGN, 1, LEAST_VALUE), ("access", ACCESS, 0, 0), ("hex", HEX, 0, 0)):
+        rest = rest.withColumn("text", F.when(F.size(name) > 0, blanked(text, pattern, group, least)).otherwise(text))
+    others = F.filter(spans(CANDIDATE, text.rlike(CANDIDATE)), lambda c: _suspicious(c["part"]))
+    base = F.concat(*[_labelled(F.col(k), i) for i, k in enumerate(KINDS[:3])])
+    return rest.select("doc_id", F.array_sort(F.concat(base, _labelled(others, 3))).alias("found"))
 
 
 def secret_report(found: DataFrame) -> DataFrame:

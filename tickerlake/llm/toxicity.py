@@ -148,7 +148,7 @@ class ToxicityModel:
         return {k: (slice(None), v, RATE) for k, v in out.items()} | {"word": (buckets, to_words, TABLE_RATE), "gram": (grams, to_grams, TABLE_RATE)}
 
     def train(self, texts: list[str], labels: np.ndarray, steps: int = 500, seed: int = 4) -> None:
-        """Each pass takes up to eight random windows of every text and learns from the one with the highest score."""
+        """Each pass scores all windows of every text and learns from the highest one of each."""
         block, random = Block(pa.array(texts, pa.string())), np.random.default_rng(seed)
         seen = {k: np.full_like(v, 1e-8) for k, v in self.weights.items()}
         labels = labels.astype(np.float32)
@@ -156,12 +156,11 @@ class ToxicityModel:
         counts = np.bincount(block.text, minlength=block.texts)
         first, batches = np.cumsum(counts) - counts, -(-block.texts // 64)
         for _ in range(max(4, -(-steps // batches))):
+            order = np.lexsort((self._window_scores(block), block.text))
+            worst = order[first + counts - 1]
             for texts_now in np.array_split(random.permutation(block.texts), batches):
-                drawn = first[texts_now][:, None] + (random.random((len(texts_now), 8)) * counts[texts_now][:, None]).astype(np.int64)
-                part = block.part(block.windows[drawn.ravel()])
-                vectors = self.inputs(part)
-                worst = self.forward(vectors, part.windows).reshape(drawn.shape).argmax(axis=1) + np.arange(len(drawn)) * 8
-                found = self._gradients(part, vectors, part.windows[worst], labels[texts_now], balance[texts_now])
+                part = block.part(block.windows[worst[texts_now]])
+                found = self._gradients(part, self.inputs(part), part.windows, labels[texts_now], balance[texts_now])
                 for name, (rows, change, rate) in found.items():
                     seen[name][rows] += change ** 2
                     self.weights[name][rows] -= (rate * change / np.sqrt(seen[name][rows])).astype(np.float32)
