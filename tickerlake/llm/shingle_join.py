@@ -85,11 +85,14 @@ def _sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, "doc_id long, node long, n long, tokens array<long>")
 
 
-def _shared_tokens(sets: DataFrame) -> DataFrame:
-    """``node, n, token, texts`` of the tokens that two sets at least hold."""
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token"))
-    often = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    return tokens.join(often, "token")
+def _token_counts(sets: DataFrame) -> DataFrame:
+    """``token, texts`` of the tokens that two sets at least hold."""
+    return sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+
+
+def _shared_tokens(sets: DataFrame, often: DataFrame) -> DataFrame:
+    """``node, n, token, texts`` of the tokens that two sets at least hold, which ``often`` counts."""
+    return sets.select("node", "n", F.explode("tokens").alias("token")).join(often, "token")
 
 
 def signatures(n: int, common: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -212,8 +215,10 @@ def _leftover_pairs(circles: DataFrame, labels: DataFrame, percent: int) -> Data
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     dealt = (member.join(split, "hub").withColumn("block", block).select("*", other)
              .withColumn("a", F.least("block", "other")).withColumn("b", F.greatest("block", "other")))
-    found = dealt.select("hub", "a", "b", "block", "node", "n", "own", "shared", "bits", "label").groupBy("hub", "a", "b").applyInPandas(
-        _across(percent), "node long, hub long")
+    # Few bytes but much work: a number of partitions of its own keeps the blocks from being put into one task.
+    tasks = 4 * circles.sparkSession.sparkContext.defaultParallelism
+    found = (dealt.select("hub", "a", "b", "block", "node", "n", "own", "shared", "bits", "label").repartition(tasks, "hub", "a", "b")
+             .groupBy("hub", "a", "b").applyInPandas(_across(percent), "node long, hub long"))
     return found.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
 
 
@@ -230,12 +235,15 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     nodes = kept(_one_each(lists.where(f"n >= {percent // (100 - percent)}")), "nodes")
     # Of a similar pair, the text whose list ends first shares all of it but the few tokens that may differ.
     enough = 1 + F.floor(3 * F.ceil(F.col("n") * percent / 100) / 20)
-    likely = (_shared_tokens(nodes).groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
+    often = kept(_token_counts(nodes), "often")
+    # Most tokens stand in one text only and need not be sent to the join.
+    tokens = _perhaps_in(nodes.select("node", "n", F.explode("tokens").alias("token")), "token", often)
+    likely = (tokens.join(often, "token", "left_semi").groupBy("node", "n").agg(F.count("*").alias("listed")).where(F.col("listed") >= enough))
     chosen = kept(lists.join(likely.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "likely").select("doc_id")
     texts = _perhaps_in(docs.select("doc_id", "text"), "doc_id", chosen)
     sets = kept(_sets(texts.join(chosen.distinct(), "doc_id"), size, None).where("node is not null"), "sets")
     sets = kept(_one_each(sets), "distinct-sets")  # rows may repeat an id
-    index = kept(_index(_shared_tokens(sets), percent), "index")
+    index = kept(_index(_shared_tokens(sets, _token_counts(sets)), percent), "index")
     hubs = (index.groupBy("key").agg(F.min(F.struct("own", "node")).alias("best"), F.count("*").alias("members"))
             .where("members > 1").select("key", F.col("best.node").alias("hub")))
     # Written pairs have a known size, so that few of them are sent to the sets and not the sets to them.
