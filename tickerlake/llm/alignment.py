@@ -106,7 +106,8 @@ class Tokenizer:
         """The ids of each text with a space before it; none where they do not give back its bytes."""
         rows = [np.array(ids, np.int64) for ids in self.encode_all(texts)]
         joined = self.tokens.take(pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
-        data, ends = b"".join(joined.to_pylist()), np.cumsum([0, *(int(self.sizes[ids].sum()) for ids in rows)])
+        data = joined.buffers()[2].to_pybytes() if len(joined) else b""
+        ends = np.cumsum([0, *(int(self.sizes[ids].sum()) for ids in rows)])
         return [ids if data[start:end] == b" " + text.encode() else ids[:0]
                 for ids, text, start, end in zip(rows, texts, ends, ends[1:])]
 
