@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.news import SENTIMENT_LABELS
+from tickerlake.session import run_dir
 
 NUM_FEATURES = 1 << 18
 HELD_OUT_PREFIXES = ("0", "1", "2")
@@ -46,9 +47,14 @@ def fit(training: DataFrame) -> tuple[list[str], PipelineModel]:
 
 
 def classify(articles: DataFrame) -> DataFrame:
-    """Train on the non-held-out articles and label every article."""
-    texts = articles.select("symbol", "url", "news_id", "overall_sentiment_label",
-                            article_text(articles).alias("text"), held_out(F.col("url")).alias("_held"))
+    """Train on the non-held-out articles and label every article.
+
+    The articles are written to the run folder first, since each fitting step reads them.
+    """
+    path = f"{run_dir(articles.sparkSession, 'sentiment')}/texts"
+    articles.select("symbol", "url", "news_id", "overall_sentiment_label", article_text(articles).alias("text"),
+                    held_out(F.col("url")).alias("_held")).write.parquet(path)
+    texts = articles.sparkSession.read.parquet(path)
     training = texts.where(~F.col("_held") & F.col("overall_sentiment_label").isin(SENTIMENT_LABELS))
     labels, model = fit(training)
     scored = model.transform(texts)
