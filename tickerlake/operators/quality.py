@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -89,6 +89,11 @@ def missing_days(fact: DataFrame, *calendar_sources: DataFrame) -> DataFrame:
     return candidates.join(present, ["symbol", "date"], "left_anti")
 
 
+def normalized_symbol(name: str) -> Column:
+    """A ticker without surrounding white space, in upper case."""
+    return F.upper(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
 def case_conflicts(symbol_frames: list[DataFrame]) -> DataFrame:
     """Normalised tickers (trimmed, upper-cased) reached by two or more distinct raw spellings."""
     counts = None
@@ -96,8 +101,7 @@ def case_conflicts(symbol_frames: list[DataFrame]) -> DataFrame:
         c = f.select("symbol").where(F.col("symbol").isNotNull()).groupBy("symbol").count()
         counts = c if counts is None else counts.unionByName(c)
     per_spelling = counts.groupBy("symbol").agg(F.sum("count").alias("n"))
-    normalized = F.upper(F.regexp_replace("symbol", r"(?U)^\s+|\s+$", ""))
-    return (per_spelling.groupBy(normalized.alias("normalized"))
+    return (per_spelling.groupBy(normalized_symbol("symbol").alias("normalized"))
             .agg(F.array_sort(F.collect_list("symbol")).alias("variants"), F.sum("n").cast("bigint").alias("rows"))
             .where(F.size("variants") >= 2))
 

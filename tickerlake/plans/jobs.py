@@ -19,7 +19,7 @@ from tickerlake.operators import (asof, centrality, company, dedup, graph, indic
                                   sketches, staging)
 from tickerlake.operators import bars as bars_op
 from tickerlake.operators import timeseries as ts
-from tickerlake.plans import dims, fact, ingest, published, stored
+from tickerlake.plans import dims, fact, ingest, published, revisions, stored
 from tickerlake.session import run_dir
 from tickerlake.sources import landed as landed_src
 from tickerlake.sources import tables
@@ -103,6 +103,11 @@ def fact_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return fact.duplicate_keys(fact_source_tagged(spark, root))
 
 
+def preview_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every key that a full refresh would add to, remove from or alter in the published fact table."""
+    return revisions.refresh_preview(_t(spark, root, "fact_stocks_stopped"), fact_source(spark, root))
+
+
 # --- ingestion ------------------------------------------------------------------------
 
 def _ingest_one(spark: SparkSession, root: str, feed: str) -> DataFrame:
