@@ -48,8 +48,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
 
     def run():
         stream = stream_jobs.read_stream(spark, landing, schemas.LANDED, max_files_per_trigger=1)
-        for q in stream_jobs.start_landed_ingest(stream, "history", target, quarantine, ckpt):
-            q.awaitTermination()
+        stream_jobs.start_landed_ingest(stream, "history", target, quarantine, ckpt).awaitTermination()
 
     pq.write_table(table.slice(0, half), os.path.join(landing, "part-1.parquet"))
     run()
@@ -59,6 +58,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
     got = tables.read_path(spark, target, schemas.HISTORICAL_DATA).toPandas()
     want = _row_level("history", landed)
     assert rows_of(got) == rows_of(pd.DataFrame(want, columns=got.columns))
+    rejected = spark.read.parquet(quarantine).select("response_id").toPandas()["response_id"]
+    assert sorted(rejected) == sorted(r.response_id for r in landed.itertuples(index=False) if bf.decode("history", r)[0] is not None)
+    for batch in (0, 0):  # a batch repeated after a stop replaces its own folders
+        first = spark.createDataFrame(landed[:half], schemas.LANDED)
+        stream_jobs.write_landed_batch(first, batch, "history", target, quarantine)
+    assert rows_of(tables.read_path(spark, target, schemas.HISTORICAL_DATA).toPandas()) == rows_of(got)
     shutil.rmtree(work)
 
 

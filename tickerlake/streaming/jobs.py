@@ -2,8 +2,8 @@
 
 * ``start_landed_ingest``: landed responses of one feed, decoded as they arrive.
   The unit of failure is one landed response: a response that fails conversion
-  contributes nothing and goes to a quarantine table instead.  Decoding is
-  stateless, so clean rows are written by the exactly-once Parquet file sink.
+  contributes nothing and goes to a quarantine table instead.  Each micro-batch is
+  decoded once and has folders of its own, so repeating it after a stop adds nothing.
 * ``start_dim_news``: the news dimension maintained from streamed news rows.
   Each micro-batch writes its latest row per (symbol, url) to a folder of its own,
   and readers take the latest row over the folders.  So a late row with an older
@@ -48,18 +48,24 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def write_landed_batch(landed: DataFrame, batch_id: int, feed: str, target_path: str, quarantine_path: str) -> None:
+    """Decode one batch of landed responses once; store its rows, and the responses that give none.
+
+    Both go to folders named by the batch, so a replayed batch writes the same folders again.
+    """
+    decoded = landed_src.decode(feed, landed).persist()
+    columns = schemas.TABLES[landed_src.FEED_TABLES[feed]].fieldNames()
+    tables.replace(decoded.where("reason is null").select(F.inline("rows")).select(*columns), f"{target_path.rstrip('/')}/batch={batch_id}")
+    tables.replace(decoded.where("reason is not null").select(*QUARANTINE_COLUMNS), f"{quarantine_path.rstrip('/')}/batch={batch_id}")
+    decoded.unpersist()
+
+
 def start_landed_ingest(landed: DataFrame, feed: str, target_path: str, quarantine_path: str,
-                        checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the row and quarantine streams of one feed; returns both queries."""
-    decoded = landed_src.decode(feed, landed)
-    out_schema = schemas.TABLES[landed_src.FEED_TABLES[feed]]
-    clean = decoded.where(F.col("reason").isNull()).select(F.inline("rows")).select(*out_schema.fieldNames())
-    rejected = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    rows_q = _trigger(clean.writeStream.format("parquet").outputMode("append")
-                      .option("checkpointLocation", f"{checkpoint_root}/rows"), available_now).start(target_path)
-    bad_q = _trigger(rejected.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", f"{checkpoint_root}/quarantine"), available_now).start(quarantine_path)
-    return [rows_q, bad_q]
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Load one feed's responses as they land, with a quarantine for those that fail."""
+    writer = (landed.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: write_landed_batch(df, batch_id, feed, target_path, quarantine_path)))
+    return _trigger(writer, available_now).start()
 
 
 # --- news dimension --------------------------------------------------------------------
@@ -150,17 +156,12 @@ def start_fact_high_water(bars: DataFrame, target_path: str, checkpoint: str,
 
 # --- runnable jobs over a folder of tables --------------------------------------------------
 
-def _await(queries: list[StreamingQuery] | StreamingQuery) -> None:
-    for q in (queries if isinstance(queries, list) else [queries]):
-        q.awaitTermination()
-
-
 def _ingest_job(spark: SparkSession, root: str, feed: str, work: str) -> DataFrame:
     name = landed_src.FEED_TABLES[feed]
     landed = read_stream(spark, root, schemas.LANDED, file_name=f"{feed}_landed.parquet")
     target = tables.table_path(work, name)
-    _await(start_landed_ingest(landed, feed, target, tables.table_path(work, f"{feed}_quarantine"),
-                               f"{work}/_checkpoints/{feed}"))
+    start_landed_ingest(landed, feed, target, tables.table_path(work, f"{feed}_quarantine"),
+                        f"{work}/_checkpoints/{feed}").awaitTermination()
     return tables.read_path(spark, target, schemas.TABLES[name])
 
 
@@ -185,14 +186,14 @@ def stream_dim_news_latest(spark: SparkSession, root: str) -> DataFrame:
     """Maintain ``dim_news`` from ``news_data`` read as a stream."""
     work = run_dir(spark, "stream_dim_news")
     dim = tables.table_path(work, "dim_news")
-    _await(start_dim_news(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
-                          dim, f"{work}/_checkpoints/dim_news"))
+    start_dim_news(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
+                   dim, f"{work}/_checkpoints/dim_news").awaitTermination()
     return read_dim_news(spark, dim)
 
 
 def late_news_windows(spark: SparkSession, root: str) -> DataFrame:
     """Articles and late rows by source and publication day, from ``news_data`` read as a stream."""
     work = run_dir(spark, "stream_news_windows")
-    _await(start_news_windows(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
-                              f"{work}/windows", f"{work}/_checkpoints/windows"))
+    start_news_windows(read_stream(spark, root, schemas.NEWS_DATA, file_name="news_data.parquet"),
+                       f"{work}/windows", f"{work}/_checkpoints/windows").awaitTermination()
     return read_news_windows(spark, f"{work}/windows")
