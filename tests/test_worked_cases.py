@@ -13,7 +13,7 @@ from tickerlake.functions import casts, compact_timestamp, rating_consensus, rat
 from tickerlake.functions.keys import surrogate_key
 from tickerlake.functions.ratings import register_rating_functions
 from tickerlake.operators import graph, staging, timeseries
-from tickerlake.plans import fact, ingest
+from tickerlake.plans import daily, fact, ingest
 from tickerlake.sources import landed, tables
 
 D = dt.date
@@ -200,6 +200,18 @@ def test_stopped_write_is_finished_by_the_next_run(spark, target, kind, rows, wa
     assert _table(spark, target) == want
 
 
+def test_replayed_days_keep_undated_rows_and_stop_at_each_mark(spark):
+    path = tempfile.mkdtemp(prefix="fact-case-") + "/fact_stocks"
+    fact.build(_facts(spark, [("AAA", None, 1.0)]), path)
+    days = [(5, [("AAA", 2, 10.0), ("AAA", 3, 11.0), ("BBB", None, 2.0)]), (6, [("BBB", 3, 5.0), ("AAA", 4, 12.0), ("CCC", None, 3.0)])]
+    first, second = (_facts(spark, rows).withColumn("load_date", F.lit(D(2025, 2, day))) for day, rows in days)
+    fact.load_incremental(spark, first.unionByName(second), path, take=daily.replay_rows)
+    want = [("AAA", 2, 10.0), ("AAA", 3, 11.0), ("AAA", 4, 12.0), ("AAA", None, 1.0), ("BBB", None, 2.0)]
+    assert _table(spark, path) == want
+    fact.load_incremental(spark, first.unionByName(second), path, take=daily.replay_rows)
+    assert _table(spark, path) == want
+
+
 def test_undated_rows_load_once_after_a_stop(spark):
     path = tempfile.mkdtemp(prefix="fact-case-") + "/fact_stocks"
     fact.build(_facts(spark, [("AAA", None, 1.0)]), path)

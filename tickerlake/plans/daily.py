@@ -15,10 +15,11 @@ of each source row to its day's mark, and a single write of the new days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake import schemas
 from tickerlake.operators.staging import FACT_COLUMNS, quotes_to_daily_bars, stg_daily, stg_historical
 from tickerlake.plans import dims, fact, ingest
 from tickerlake.sources import landed as landed_src
@@ -60,30 +61,30 @@ def day_sources(spark: SparkSession, history_landed: DataFrame, quote_landed: Da
             .unionByName(stg_daily(daily, keep=["load_date"])))
 
 
-def replay_rows(start: DataFrame, sources: DataFrame) -> DataFrame:
+def replay_rows(sources: DataFrame, start_mark: dt.date | None) -> DataFrame:
     """Rows each day's incremental load appends, evaluated for all days at once.
 
     ``mark(d)`` is the greatest of the starting table's newest date and the newest
     source date of every earlier day; day ``d`` appends its rows later than
     ``mark(d)``, or all of them when there is no mark yet.
     """
-    start_mark = start.agg(F.max("date")).scalar()
     per_day = sources.groupBy("load_date").agg(F.max("date").alias("day_max"))
     earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select("load_date", F.greatest(F.max("day_max").over(earlier), start_mark).alias("mark"))
+    start = F.lit(start_mark).cast("date")
+    marks = per_day.select("load_date", F.greatest(F.max("day_max").over(earlier), start).alias("mark"))
     return (sources.join(marks, "load_date")
             .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
             .select(*FACT_COLUMNS))
 
 
 def replay_loads(spark: SparkSession, landed_root: str, target_path: str, work_dir: str) -> None:
-    """Replay the daily history and quote loads against the fact table at ``target_path``."""
+    """Replay the daily history and quote loads against the fact table at ``target_path``.
+
+    The rows of all days are staged before any is put in place, so a stopped replay is finished by the next load.
+    """
     sources = day_sources(
         spark,
         landed_src.read_landed(spark, tables.table_path(landed_root, "history_landed")),
         landed_src.read_landed(spark, tables.table_path(landed_root, "quote_landed")),
         work_dir)
-    start = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
-    appended = replay_rows(start, sources)
-    # Every appended row is later than the starting mark, so only new day partitions are written.
-    tables.overwrite_partitions(appended, target_path)
+    fact.load_incremental(spark, sources, target_path, take=replay_rows)

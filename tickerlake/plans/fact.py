@@ -15,6 +15,7 @@ partitions (dynamic partition overwrite).  Every write is staged under
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -138,22 +139,24 @@ def build(source: DataFrame, target_path: str) -> None:
     finish(source.sparkSession, target_path)
 
 
-def load_incremental(spark: SparkSession, source: DataFrame, target_path: str) -> dt.date | None:
+def load_incremental(spark: SparkSession, source: DataFrame, target_path: str,
+                     take: Callable[[DataFrame, dt.date | None], DataFrame] = after_mark) -> dt.date | None:
     """Append the source bars strictly later than the table's mark; returns the mark used.
 
     A stopped write is finished first.  Without a table this is a full build.
     Otherwise the mark is the greatest non-null date now in the table, and only day
-    partitions later than the mark are written; existing days stay untouched.
+    partitions later than the mark are written; existing days stay untouched.  ``take``
+    picks the rows to load from the source and the mark.
     """
     stopped = finish(spark, target_path)
     if stopped is not None and stopped.kind == "load" and stopped.mark is None:
         return None  # that load took every source row, undated ones too, which no mark would keep out now
     if not tables.path_exists(spark, target_path, schemas.FACT_STOCKS):
-        build(source, target_path)
+        build(take(source, None), target_path)
         return None
     target = tables.read_path(spark, target_path, schemas.FACT_STOCKS)
     mark = target.agg(F.max("date")).first()[0]
-    new_rows = after_mark(source, mark).select(*FACT_COLUMNS)
+    new_rows = take(source, mark).select(*FACT_COLUMNS)
     if mark is None:
         # Without a mark every source row loads, NULL dates included; keep the table's own
         # undated rows in the one partition that both may share.
