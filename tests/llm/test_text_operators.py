@@ -91,6 +91,16 @@ def reference(vocabulary):
     return tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT.pattern, mergeable_ranks=vocabulary.ids, special_tokens={})
 
 
+def test_new_pieces_are_looked_up_without_reading_the_whole_store(vocabulary, reference):
+    class Store(dict):
+        def __iter__(self):
+            raise AssertionError("every text would cost as much as the store has pieces")
+
+    vocabulary.pieces, vocabulary.older = {}, Store({"known": tuple(reference.encode_ordinary("known"))})
+    assert vocabulary.encode("known words") == reference.encode_ordinary("known words")
+    vocabulary.rest()
+
+
 def test_encoding_appends_and_edits_match_plain_merging(vocabulary, reference):
     random.seed(1)
     parts = ["a", "b", " ", "  ", "\n", "é", "the", " ing", "'s", "1", "23", "!", "日", "\t"]
