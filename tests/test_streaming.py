@@ -37,6 +37,14 @@ def test_stream_ingest_is_row_level(spark, data_root, feed, dataset):
     assert rows_of(got) == rows_of(pd.DataFrame(want, columns=got.columns))
 
 
+def _as_folder(data_root, root, name):
+    """A table of the odd set as a folder of two part files under ``root``."""
+    table = pq.read_table(os.path.join(data_root, "odd", f"{name}.parquet"))
+    os.makedirs(os.path.join(root, f"{name}.parquet"))
+    for part, rows in enumerate((table.slice(0, len(table) // 2), table.slice(len(table) // 2))):
+        pq.write_table(rows, os.path.join(root, f"{name}.parquet", f"part-{part}.parquet"))
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
     table = pq.read_table(os.path.join(data_root, "odd", "history_landed.parquet"))
     landed = table.to_pandas()
@@ -114,6 +122,11 @@ def test_news_windows_match_reference_sql(spark, data_root, dataset):
     assert_same(stream_jobs.late_news_windows(spark, data_dir), read_sql("late_news_windows", STREAMING), data_dir)
 
 
+def test_news_windows_read_a_folder_of_part_files(spark, data_root, tmp_path):
+    _as_folder(data_root, str(tmp_path), "news_data")
+    assert_same(stream_jobs.late_news_windows(spark, str(tmp_path)), read_sql("late_news_windows", STREAMING), os.path.join(data_root, "odd"))
+
+
 def test_news_windows_survive_a_stop_and_any_split(spark, data_root, tmp_path):
     """A batch that failed after its first write runs again; order and batches of the rows change nothing."""
     data_dir = os.path.join(data_root, "odd")

@@ -35,10 +35,10 @@ QUARANTINE_COLUMNS = ["feed", "response_id", "request_symbol", "load_date", "rea
 
 def read_stream(spark: SparkSession, path: str, schema, file_name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``path``; ``file_name`` restricts it to files of that name."""
+    """A Parquet file stream over ``path``; ``file_name`` restricts it to the table of that name, one file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
+        path = f"{path.rstrip('/')}/{{{file_name}}}"  # a plain path must be a folder, a pattern may also match a single file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
