@@ -81,6 +81,11 @@ def test_stream_dim_news_equals_full_rebuild(spark, data_root, dataset):
     assert_same(stream_jobs.stream_dim_news_latest(spark, data_dir), read_sql("stg_news"), data_dir)
 
 
+def test_stream_dim_news_reads_a_folder_of_part_files(spark, data_root, tmp_path):
+    _as_folder(data_root, str(tmp_path), "news_data")
+    assert_same(stream_jobs.stream_dim_news_latest(spark, str(tmp_path)), read_sql("stg_news"), os.path.join(data_root, "odd"))
+
+
 def test_stream_dim_news_ignores_arrival_order(spark, data_root):
     """Rows arriving newest first, in several files, give the same dimension."""
     news = pd.read_parquet(os.path.join(data_root, "odd", "news_data.parquet"))
