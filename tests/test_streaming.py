@@ -45,6 +45,14 @@ def _as_folder(data_root, root, name):
         pq.write_table(rows, os.path.join(root, f"{name}.parquet", f"part-{part}.parquet"))
 
 
+@pytest.mark.parametrize("feed", ["history"])
+def test_stream_ingest_reads_a_folder_of_part_files(spark, data_root, tmp_path, feed):
+    _as_folder(data_root, str(tmp_path), f"{feed}_landed")
+    got = STREAM_JOBS[feed](spark, str(tmp_path)).toPandas()
+    want = _row_level(feed, pd.read_parquet(os.path.join(data_root, "odd", f"{feed}_landed.parquet")))
+    assert want and rows_of(got) == rows_of(pd.DataFrame(want, columns=got.columns))
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
     table = pq.read_table(os.path.join(data_root, "odd", "history_landed.parquet"))
     landed = table.to_pandas()
