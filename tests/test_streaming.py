@@ -45,7 +45,7 @@ def _as_folder(data_root, root, name):
         pq.write_table(rows, os.path.join(root, f"{name}.parquet", f"part-{part}.parquet"))
 
 
-@pytest.mark.parametrize("feed", ["history", "overview", "news"])
+@pytest.mark.parametrize("feed", ["history", "quote", "overview", "news"])
 def test_stream_ingest_reads_a_folder_of_part_files(spark, data_root, tmp_path, feed):
     _as_folder(data_root, str(tmp_path), f"{feed}_landed")
     got = STREAM_JOBS[feed](spark, str(tmp_path)).toPandas()
