@@ -97,6 +97,15 @@ def test_co_mention_rank_equals_the_dense_solution(spark, data_root, dataset):
     assert np.abs(got["score"] / want - 1).max() < 1e-6
 
 
+def test_co_mention_rank_takes_no_more_steps_than_symbols(spark, tmp_path, monkeypatch):
+    """Rounding must not keep the search going once the scores are exact (articles made up for the test)."""
+    monkeypatch.setattr(centrality, "run_dir", lambda _spark, name: str(tmp_path / name))
+    rows = [(symbol, f"u{k}") for k in range(5) for symbol in "ABC"] + [("C", "v"), ("D", "v")]
+    got = {r.symbol: r for r in centrality.co_mention_rank(spark.createDataFrame(rows, "symbol string, url string")).collect()}
+    assert [got[s].links for s in "ABCD"] == [2, 2, 3, 1] and abs(sum(r.score for r in got.values()) - 1) < 1e-6
+    assert len(list((tmp_path / "co-mention").glob("product-*"))) <= 4
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_article_ranges_are_close_to_exact_counts(spark, data_root, dataset):
     data_dir = os.path.join(data_root, dataset)

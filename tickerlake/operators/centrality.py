@@ -7,13 +7,13 @@ same symbols count as one with a weight.
 
 The scores solve a system of linear equations.  With each score divided by the root of its
 symbol's weight the system is symmetric, so conjugate gradients solve it in far fewer
-steps than following the walk.  A step is two joins and two grouped sums; only four
+steps than following the walk.  A step is two joins, a sum by article and one by symbol; only two
 totals reach the driver, and they also give the bound on the remaining error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.session import run_dir
@@ -68,14 +68,14 @@ def co_mention_rank(news: DataFrame, damping: float = 0.85, error: float = 1e-7)
     while linked and (left * most) ** 0.5 / (1 - damping) > error * base:
         step += 1
         sent = shared.join(state.select("symbol", (F.col("p") / root).alias("out")), "symbol")
-        by_article = sent.groupBy("article").agg(F.sum("out").alias("all"))
-        received = (shared.join(by_article, "article").groupBy("symbol").agg(F.sum(F.col("articles") * F.col("all")).alias("all")))
+        # A window and a merge join: the sums by article and by symbol never pass through the driver, as a broadcast would.
+        by_article = sent.select("symbol", "articles", F.sum("out").over(Window.partitionBy("article")).alias("all"))
+        received = by_article.groupBy("symbol").agg(F.sum(F.col("articles") * F.col("all")).alias("all"))
         back = (F.col("all") - F.col("own") * F.col("p") / root) / root
-        product = kept(state.join(received, "symbol").select(*state.columns, (F.col("p") - damping * back).alias("q")), f"product-{step}")
-        pq, rq, qq = product.agg(*[F.sum(F.col(a) * F.col("q")) for a in "prq"]).first()
-        along = left / pq
-        after = max(0.0, left - 2 * along * rq + along * along * qq)
+        product = kept(state.join(received.hint("merge"), "symbol").select(*state.columns, (F.col("p") - damping * back).alias("q")), f"product-{step}")
+        along = left / product.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         rest = F.col("r") - along * F.col("q")
+        after = product.agg(F.sum(rest * rest)).first()[0]  # worked out from other totals it would drown in rounding
         state = product.select("symbol", "weight", "own", (F.col("x") + along * F.col("p")).alias("x"), rest.alias("r"),
                                (rest + after / left * F.col("p")).alias("p"))
         left = after
