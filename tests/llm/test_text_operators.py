@@ -232,3 +232,18 @@ def test_scorers_learn_and_take_odd_rows(odd, empty, module, model, column):
     assert ((trained.scores(pa.array(texts[160:])) >= 0.5) == labels[160:]).mean() >= 0.9
     scored = toxicity.score_texts(odd, trained)
     assert scored.where("score between 0 and 1").count() == len(ODD) and toxicity.score_texts(empty, trained).count() == 0
+
+
+class SmallBlocks:
+    """Stands for a language model and refuses large blocks of text."""
+
+    labels = ["en"]
+
+    def predict(self, texts):
+        assert sum(map(len, texts.to_pylist())) <= 1_000_000
+        return ["en"] * len(texts), np.zeros(len(texts))
+
+
+def test_languages_are_told_in_small_blocks(spark):
+    docs = spark.createDataFrame([(i, "word " * 40_000) for i in range(12)], "doc_id long, text string").coalesce(1)
+    assert language_id.identify(docs, SmallBlocks()).count() == 12
