@@ -172,6 +172,16 @@ def test_near_groups_match_all_pairs(spark, empty, size, percent):
     assert shingle_join.near_groups(empty, size, percent).count() == 0
 
 
+def test_near_groups_store_each_set_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shingle_join, "run_dir", lambda spark, name: str(tmp_path))
+    rows = [(i, " ".join(f"w{i % 20}-{k}" for k in range(300)) + f" end{i}") for i in range(40)]
+    groups = shingle_join.near_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    stored = sum(spark.read.parquet(str(f)).selectExpr("sum(size(tokens))").first()[0] or 0
+                 for f in tmp_path.iterdir() if "tokens" in spark.read.parquet(str(f)).columns)
+    assert stored < 1.5 * 40 * 299  # whole sets, and short lists of their least tokens
+    assert groups.where("component_id = doc_id % 20").count() == 40
+
+
 def test_passages_with_edits_are_found(spark, odd, empty):
     draw = random.Random(5)
     items = [(i, " ".join(f"w{draw.randint(0, 3000)}" for _ in range(30))) for i in range(40)] + [(90, "three short words"), (91, None), (92, "")]
